@@ -13,8 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchtags.operators.filters import ALL, filter_moments
-from matchtags.plans import profiles, reports, views
+from matchtags.operators.filters import ALL, drop_null, filter_moments
+from matchtags.operators.mentions import explode_players, separator_for
+from matchtags.plans import profiles, reports, uploads, views
 from matchtags.session import fresh_path
 from matchtags.sources.exports import load_moments, read_current_exports, read_legacy_exports
 
@@ -298,3 +299,82 @@ def minute_bin_balance_by_match(spark: SparkSession, data_dir: str) -> DataFrame
 def duration_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip length statistics per phase."""
     return profiles.duration_by_phase(Inputs(spark, data_dir).view)
+
+
+# Uploads, validation and the current snapshot
+
+
+def export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one validation row per uploaded file."""
+    t = Inputs(spark, data_dir)
+    table = uploads.export_quality(t.exports, t.current_raw, t.legacy_raw)
+    return write_table(table, fresh_path(spark, "export_quality"))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean rows to the loaded table and flagged rows to a quarantine table; return the latter."""
+    t = Inputs(spark, data_dir)
+    clean, bad = uploads.quarantine(t.current_raw, t.legacy_raw)
+    write_table(clean, fresh_path(spark, "loaded_clean"))
+    return write_table(bad, fresh_path(spark, "quarantine"))
+
+
+def latest_export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the current table: only rows of each group's latest upload per match."""
+    t = Inputs(spark, data_dir)
+    return write_table(uploads.latest_snapshot(t.loaded, t.exports), fresh_path(spark, "current_snapshot"))
+
+
+def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each corrected re-export changed its group's tags for a match."""
+    t = Inputs(spark, data_dir)
+    return uploads.revision_changes(t.exports, t.loaded)
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names uploaded more than once."""
+    return uploads.duplicate_uploads(Inputs(spark, data_dir).exports)
+
+
+def late_uploads(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Uploads that arrived long after their match was played."""
+    t = Inputs(spark, data_dir)
+    return uploads.late_uploads(t.exports, t.matches, days)
+
+
+def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups and uploads covering each registered match."""
+    t = Inputs(spark, data_dir)
+    return uploads.match_coverage(t.matches, t.exports)
+
+
+def unregistered_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match codes of tagged rows that the match register does not know."""
+    t = Inputs(spark, data_dir)
+    return uploads.unregistered_matches(t.loaded, t.matches)
+
+
+def upload_volume_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads, matches and rows delivered by each group."""
+    t = Inputs(spark, data_dir)
+    return uploads.upload_volume_by_analyst(t.exports, t.loaded)
+
+
+def opponent_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose rows name the opponent in several ways or unlike the register."""
+    t = Inputs(spark, data_dir)
+    return uploads.opponent_spelling_conflicts(t.current_raw, t.matches)
+
+
+def player_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose name appears with more than one shirt number."""
+    return uploads.player_number_conflicts(Inputs(spark, data_dir).players)
+
+
+def legacy_player_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player mentions of legacy exports loaded on their own, one separator for the load."""
+    legacy = load_moments(Inputs(spark, data_dir).legacy_raw)
+    view = drop_null(legacy, "analyst", "match_ref", "phase")
+    sep = separator_for(view, "players_involved")
+    keep = ["export_id", "analyst", "match_ref", "polarity"]
+    return explode_players(view, keep, column="players_involved", sep=sep)

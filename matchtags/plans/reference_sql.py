@@ -24,8 +24,8 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for report ``name``."""
-    body = _read(name)
+    lines = [line for line in _read(name).splitlines() if not line.startswith("--")]
+    body = "\n".join(lines) + "\n"
     if body.lstrip().startswith("WITH"):
         return body
-    lines = [line for line in body.splitlines() if not line.startswith("--")]
-    return _read(PRELUDE) + "\n".join(lines) + "\n"
+    return _read(PRELUDE) + body

@@ -1,7 +1,8 @@
 -- Loading rules shared by the reference SQL of every report (DuckDB dialect).
 -- raw_exports: both export formats aligned by column name, the null rule applied
 -- to every text cell. loaded: numbers parsed from trimmed finite decimals,
--- polarity recoded to bom/mau, and the match label added.
+-- polarity recoded to bom/mau, and the match label added. checked: raw rows with
+-- their validation issues as flags.
 WITH aligned AS (
   SELECT export_id, tagged_at AS tagged_at, analyst, match_ref, adversario, competicao, resultado, half, minute, duration_sec, polarity, phase, zone, categories, qualifiers, players_involved_names, CAST(NULL AS VARCHAR) AS players_involved, priority, description
   FROM moments
@@ -80,4 +81,12 @@ player_mentions AS (
            CASE WHEN regexp_matches(token, '(?s)^#?([0-9]+)[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+(.*)$') THEN regexp_replace(regexp_extract(token, '(?s)^#?([0-9]+)[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+(.*)$', 2), '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') ELSE token END AS player_name
     FROM player_tokens
   ) WHERE player_name <> ''
+),
+checked AS (
+  SELECT *,
+         minute IS NOT NULL AND NOT (regexp_full_match(regexp_replace(minute, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace(minute, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE))) AS bad_minute,
+         duration_sec IS NOT NULL AND NOT (regexp_full_match(regexp_replace(duration_sec, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace(duration_sec, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS DOUBLE))) AS bad_duration,
+         polarity IS NULL OR lower(regexp_replace(polarity, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) NOT IN ('good', 'bad', 'bom', 'mau') AS unknown_polarity,
+         analyst IS NULL OR match_ref IS NULL OR phase IS NULL AS missing_required
+  FROM raw_exports
 )
