@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchtags.operators.filters import ALL, drop_null, filter_moments
 from matchtags.operators.mentions import explode_players, separator_for
-from matchtags.plans import profiles, reports, uploads, views
+from matchtags.plans import approx, links, profiles, reports, uploads, views
 from matchtags.session import fresh_path
+from matchtags.sources.schemas import LOADED_SCHEMA
+from matchtags.streaming import live
 from matchtags.sources.exports import load_moments, read_current_exports, read_legacy_exports
 
 
@@ -378,3 +380,91 @@ def legacy_player_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     sep = separator_for(view, "players_involved")
     keep = ["export_id", "analyst", "match_ref", "polarity"]
     return explode_players(view, keep, column="players_involved", sep=sep)
+
+
+# Pairs, groups and approximate overviews
+
+
+def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories tagged together on the same moment."""
+    return links.category_cooccurrence(Inputs(spark, data_dir).view)
+
+
+def player_co_involvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of players involved in the same moment, and how often it went well."""
+    return links.player_co_involvement(Inputs(spark, data_dir).view)
+
+
+def player_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of players connected through shared moments."""
+    t = Inputs(spark, data_dir)
+    return links.player_link_components(t.view, t.players)
+
+
+def approx_players_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct players per match."""
+    return approx.approx_players_per_match(Inputs(spark, data_dir).players)
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of clip length per phase."""
+    return approx.approx_duration_quantiles(Inputs(spark, data_dir).view)
+
+
+def approx_category_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories holding at least one percent of all mentions."""
+    return approx.category_heavy_hitters(Inputs(spark, data_dir).categories)
+
+
+# Streaming loads and running reports
+
+
+def _export_streams(spark: SparkSession, data_dir: str):
+    return live.current_streams(spark, data_dir, "moments.parquet", data_dir, "legacy_moments.parquet")
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def ingest_exports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every export row to the loaded table as uploads arrive, once each across restarts."""
+    base = fresh_path(spark, "loaded_stream")
+    current, legacy = _export_streams(spark, data_dir)
+    _run_to_end(live.start_ingest(live.stream_loaded(current, legacy), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.schema(LOADED_SCHEMA).parquet(f"{base}/table")
+
+
+def _running(spark: SparkSession, name: str, result: DataFrame, keys: list[str]) -> DataFrame:
+    base = fresh_path(spark, name)
+    _run_to_end(live.start_running_table(result, f"{base}/table", f"{base}/checkpoint"))
+    return live.current_result(spark, f"{base}/table", keys, result.schema)
+
+
+def live_match_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running good and bad counts per match while exports stream in."""
+    current, legacy = _export_streams(spark, data_dir)
+    result = live.running_match_polarity(live.stream_loaded(current, legacy))
+    return _running(spark, "live_match_polarity", result, ["jogo_label", "match_ref"])
+
+
+def live_minute_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running good-minus-bad balance per minute while exports stream in."""
+    current, legacy = _export_streams(spark, data_dir)
+    result = live.running_minute_balance(live.stream_loaded(current, legacy))
+    return _running(spark, "live_minute_balance", result, ["minute"])
+
+
+def live_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running category mention counts per polarity while exports stream in."""
+    current, legacy = _export_streams(spark, data_dir)
+    result = live.running_category_counts(live.stream_loaded(current, legacy))
+    return _running(spark, "live_category_counts", result, ["polarity", "category"])
+
+
+def tagging_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments tagged per UTC hour, counted as the stream arrives, late uploads included."""
+    current, _ = _export_streams(spark, data_dir)
+    return _running(spark, "tagging_activity_hourly", live.hourly_activity(current), ["window_start"])
