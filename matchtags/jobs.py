@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchtags.operators.filters import ALL, drop_null, filter_moments
 from matchtags.operators.mentions import explode_players, separator_for
-from matchtags.plans import approx, links, profiles, reports, uploads, views
+from matchtags.plans import approx, dashboard, links, models, profiles, reports, uploads, views
 from matchtags.session import fresh_path
 from matchtags.sources.schemas import LOADED_SCHEMA
 from matchtags.streaming import live
@@ -468,3 +468,24 @@ def tagging_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments tagged per UTC hour, counted as the stream arrives, late uploads included."""
     current, _ = _export_streams(spark, data_dir)
     return _running(spark, "tagging_activity_hourly", live.hourly_activity(current), ["window_start"])
+
+
+# Models and the whole dashboard
+
+
+def polarity_from_tags_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every default-view moment with the polarity a model predicts from its tags, and a flag
+    when the recorded polarity is unlikely under the model."""
+    return models.polarity_from_tags(Inputs(spark, data_dir).view)
+
+
+def match_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Matches grouped by their phase, zone and category profile."""
+    t = Inputs(spark, data_dir)
+    return models.match_profile_clusters(t.view, t.categories, k)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, analysts=ALL, labels=ALL, phases=ALL, polarities=ALL) -> DataFrame:
+    """Write every report and indicator for one facet selection; returns the written tables."""
+    out_dir = fresh_path(spark, "dashboard")
+    return dashboard.refresh(spark, Inputs(spark, data_dir).loaded, out_dir, analysts, labels, phases, polarities)
