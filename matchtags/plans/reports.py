@@ -47,16 +47,26 @@ def filter_options(loaded: DataFrame, view: DataFrame, players: DataFrame) -> Da
 def kpi_summary(view: DataFrame, players: DataFrame) -> DataFrame:
     """One row of headline indicators; counts are taken before any expansion.
 
-    The player count is a one-row aggregate of the mention table attached as
-    a scalar subquery rather than a join.
+    Moments are first aggregated per match (partial aggregation absorbs a
+    hot match), then the per-match rows are summed, which counts distinct
+    matches without the row duplication of a mixed distinct aggregate. The
+    player count is a one-row aggregate of the mention table attached as a
+    scalar subquery rather than a join.
     """
-    n_players = players.agg(F.count_distinct("player_name")).scalar()
-    counts = view.agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count_if(F.col("polarity") == GOOD).alias("n_bom"),
-        F.count_if(F.col("polarity") == BAD).alias("n_mau"),
-        F.count_distinct("match_ref").alias("n_matches"),
-        F.avg("duration_sec").alias("avg_duration_sec"),
+    n_players = players.groupBy("player_name").agg(F.lit(1).alias("_one")).agg(F.count(F.lit(1))).scalar()
+    per_match = view.groupBy("match_ref").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("polarity") == GOOD).alias("_bom"),
+        F.count_if(F.col("polarity") == BAD).alias("_mau"),
+        F.sum("duration_sec").alias("_dur"),
+        F.count("duration_sec").alias("_timed"),
+    )
+    counts = per_match.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_total"),
+        F.coalesce(F.sum("_bom"), F.lit(0)).cast("bigint").alias("n_bom"),
+        F.coalesce(F.sum("_mau"), F.lit(0)).cast("bigint").alias("n_mau"),
+        F.count("match_ref").alias("n_matches"),
+        (F.sum("_dur") / F.sum("_timed")).alias("avg_duration_sec"),
     )
     return counts.select(
         "n_total",
@@ -168,14 +178,17 @@ def top_qualifiers_by_polarity(qualifiers: DataFrame, n: int = 10) -> DataFrame:
 def top_categories_by_match(categories: DataFrame, view: DataFrame, n: int = 8) -> DataFrame:
     """Mentions per match of the overall top ``n`` categories, under every label of the match.
 
+    Mentions are counted once per (match, category); the overall totals and
+    the top list derive from those counts, so the mentions are scanned once.
     The top list has at most ``n`` rows and is broadcast; the label table
     grows with the number of matches, so its join strategy is left to the
     planner and adaptive execution.
     """
-    totals = categories.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    per_match = categories.groupBy("match_ref", "category").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_match.groupBy("category").agg(F.sum("n").alias("n"))
     top = top_k(totals, n, ["n"], "category")
-    per_match = grouped_count(keep_keys(categories, top, "category"), ["match_ref", "category"])
-    return per_match.join(match_labels(view), "match_ref").select("match_ref", "category", "n", "jogo_label")
+    kept = keep_keys(per_match.filter(F.col("match_ref").isNotNull()), top, "category")
+    return kept.join(match_labels(view), "match_ref").select("match_ref", "category", "n", "jogo_label")
 
 
 def player_leaderboard(players: DataFrame, n: int = 12) -> DataFrame:
@@ -191,10 +204,15 @@ def player_mentions_long(players: DataFrame, n: int = 12) -> DataFrame:
 
 
 def top_players_by_match(players: DataFrame, n: int = 10) -> DataFrame:
-    """Mentions per match and polarity of the ``n`` most mentioned players overall."""
-    totals = players.groupBy("player_name").agg(F.count(F.lit(1)).alias("n"))
+    """Mentions per match and polarity of the ``n`` most mentioned players overall.
+
+    Mentions are counted once per (player, match, polarity); the totals and
+    the top list derive from those counts.
+    """
+    cells = players.groupBy("player_name", "match_ref", "polarity").agg(F.count(F.lit(1)).alias("n_mentions"))
+    totals = cells.groupBy("player_name").agg(F.sum("n_mentions").alias("n"))
     top = top_k(totals, n, ["n"], "player_name")
-    return grouped_count(keep_keys(players, top, "player_name"), ["player_name", "match_ref", "polarity"], "n_mentions")
+    return keep_keys(cells.filter(F.col("match_ref").isNotNull()), top, "player_name")
 
 
 def first_player(players: DataFrame):
@@ -257,11 +275,13 @@ def category_coverage(categories: DataFrame, n: int = 12) -> DataFrame:
     """Categories seen in the most matches, then with the most mentions.
 
     ``total`` also counts mentions with a null match; categories never seen
-    with a match are left out.
+    with a match are left out. Counting per (category, match) first gives
+    both measures from one shuffle of pre-aggregated rows.
     """
-    per_category = categories.groupBy("category").agg(
-        F.count_distinct("match_ref").alias("n_matches"),
-        F.count(F.lit(1)).alias("total"),
+    per_match = categories.groupBy("category", "match_ref").agg(F.count(F.lit(1)).alias("_n"))
+    per_category = per_match.groupBy("category").agg(
+        F.count("match_ref").alias("n_matches"),
+        F.sum("_n").alias("total"),
     ).filter(F.col("n_matches") > 0)
     return top_k(per_category, n, ["n_matches", "total"], "category")
 

@@ -217,9 +217,12 @@ def match_coverage(matches: DataFrame, exports: DataFrame) -> DataFrame:
 
 def unregistered_matches(loaded: DataFrame, matches: DataFrame) -> DataFrame:
     """Match codes in the loaded rows that the register does not hold, with rows and uploads."""
-    per_match = loaded.filter(F.col("match_ref").isNotNull()).groupBy("match_ref").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("export_id").alias("n_exports"),
+    per_upload = loaded.filter(F.col("match_ref").isNotNull()).groupBy("match_ref", "export_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_match = per_upload.groupBy("match_ref").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count("export_id").alias("n_exports"),
     )
     return per_match.join(matches.select("match_ref"), "match_ref", "left_anti")
 

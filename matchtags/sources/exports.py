@@ -8,7 +8,7 @@ rule, trims, parses numbers, recodes polarity and adds the match label.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +63,28 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def normalise(raw: DataFrame) -> DataFrame:
+def normalise(raw: DataFrame, opponent_column: bool | None = None) -> DataFrame:
     """Typed moments from raw exported rows, with the columns of ``LOADED_SCHEMA``.
 
-    A column that none of the inputs has stays null; the match label is the
-    bare match code only when no input has an opponent column at all.
+    A column the frame lacks is a typed null. The match label is the bare
+    match code only when no frame of the load has an opponent column
+    (``opponent_column`` False); when some frame has one, rows of a frame
+    without it get a null label. By default the frame's own columns decide.
+    """
+    present = frozenset(raw.columns)
+    if opponent_column is None:
+        opponent_column = "adversario" in present
+    app = raw.sparkSession.sparkContext.applicationId
+    return raw.select(*_normalising_columns(app, present, opponent_column))
+
+
+@lru_cache(maxsize=64)
+def _normalising_columns(app: str, present: frozenset, opponent_column: bool) -> tuple:
+    """The projection of ``normalise``, built once per application and column set.
+
+    Each expression node is created on the JVM through a gateway call;
+    reusing the unresolved expressions keeps planning a load cheap.
     """
-    present = set(raw.columns)
     cleaned = {}
     for field in LOADED_SCHEMA.fields:
         name = field.name
@@ -85,16 +100,25 @@ def normalise(raw: DataFrame) -> DataFrame:
             cleaned[name] = polarity(name)
         else:
             cleaned[name] = null_rule(name)
-    opponent = cleaned["adversario"] if "adversario" in present else None
-    cleaned["jogo_label"] = match_label(cleaned["match_ref"], opponent)
-    return raw.select(*[cleaned[c].alias(c) for c in LOADED_COLUMNS])
+    if not opponent_column:
+        cleaned["jogo_label"] = cleaned["match_ref"]
+    elif "adversario" in present:
+        cleaned["jogo_label"] = match_label(cleaned["match_ref"], cleaned["adversario"])
+    else:
+        cleaned["jogo_label"] = F.lit(None).cast("string")
+    return tuple(cleaned[c].alias(c) for c in LOADED_COLUMNS)
 
 
 def load_moments(*raw_frames: DataFrame) -> DataFrame:
-    """Align raw export frames by name, then normalise them in one projection."""
+    """Normalise each raw export frame, then stack them aligned by name.
+
+    Normalising per format lets the optimizer see constant columns (such as
+    the null label of a format without opponents) and prune whole branches.
+    """
     for frame in raw_frames:
         check_required(frame.columns)
-    return normalise(union_by_name(list(raw_frames)))
+    opponent = any("adversario" in frame.columns for frame in raw_frames)
+    return union_by_name([normalise(frame, opponent) for frame in raw_frames])
 
 
 def raw_text(raw: DataFrame) -> DataFrame:
