@@ -42,6 +42,10 @@ KNOWN_POLARITY_WORDS = ("good", "bad", "bom", "mau")
 # A player token: optional '#', shirt number, whitespace, then the name.
 PLAYER_PATTERN = "(?s)^#?([0-9]+)[" + WHITESPACE_CLASS + "]+(.*)$"
 
+# The same rule as one pattern that always matches: group 1 is the shirt
+# number (empty when the token has no number prefix), group 2 the name part.
+PLAYER_SPLIT = "(?s)^(?:#?([0-9]+)[" + WHITESPACE_CLASS + "]+)?(.*)$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -105,11 +109,10 @@ def split_literal(c: Column | str, sep: str) -> Column:
 
 def player_number(token: Column | str) -> Column:
     """Shirt number of a trimmed player token, or null when it has none."""
-    t = _col(token)
-    return F.when(t.rlike(PLAYER_PATTERN), F.regexp_extract(t, PLAYER_PATTERN, 1).try_cast("bigint"))
+    digits = F.regexp_extract(_col(token), PLAYER_SPLIT, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def player_name(token: Column | str) -> Column:
     """Name part of a trimmed player token; the whole token when it has no number."""
-    t = _col(token)
-    return F.when(t.rlike(PLAYER_PATTERN), strip(F.regexp_extract(t, PLAYER_PATTERN, 2))).otherwise(t)
+    return strip(F.regexp_extract(_col(token), PLAYER_SPLIT, 2))

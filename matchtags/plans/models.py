@@ -12,12 +12,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchtags.operators.aggregates import GOOD, grouped_count
 from matchtags.operators.filters import drop_null
 from matchtags.plans.links import distinct_tokens
+from matchtags.session import shared_root
 
 NONE = "(none)"
 MOMENT_KEYS = ["export_id", "analyst", "match_ref", "minute", "phase", "zone", "polarity"]
@@ -50,8 +52,17 @@ def polarity_pipeline(reg: float = 0.01, iterations: int = 50) -> Pipeline:
 
 
 def fit_polarity_model(view: DataFrame) -> PipelineModel:
-    """Fit the polarity model on the given moments."""
-    return polarity_pipeline().fit(tag_features(view))
+    """Fit the polarity model on the given moments.
+
+    The features are persisted for the fit (memory, spilling to disk), since
+    each estimator stage and each optimiser iteration passes over them; a lost
+    executor's blocks are recomputed from the lineage.
+    """
+    features = tag_features(view).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return polarity_pipeline().fit(features)
+    finally:
+        features.unpersist()
 
 
 def score_polarity(model: PipelineModel, view: DataFrame, flag_below: float = 0.2) -> DataFrame:
@@ -99,6 +110,8 @@ def match_profiles(view: DataFrame, categories: DataFrame) -> DataFrame:
 
 def cluster_matches(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Assign every match to one of ``k`` clusters of similar profiles (k-means on scaled shares)."""
+    shared_root(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     indexed = StringIndexer(inputCol="feature", outputCol="_f").fit(profiles).transform(profiles)
     n_features = indexed.agg(F.max("_f")).first()[0]
     size = int(n_features) + 1 if n_features is not None else 1
@@ -108,7 +121,9 @@ def cluster_matches(profiles: DataFrame, k: int = 4, seed: int = 11) -> DataFram
         "match_ref",
         F.array(*[F.coalesce(F.col("_m")[i], F.lit(0.0)) for i in range(size)]).alias("_a"),
     )
-    data = vectors.select("match_ref", array_to_vector("_a").alias("_raw"))
+    # One row per match; checkpointed so the scaler and k-means passes read
+    # stored vectors instead of recomputing the profiles from the moments.
+    data = vectors.select("match_ref", array_to_vector("_a").alias("_raw")).checkpoint()
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(data).transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select("match_ref", "cluster")

@@ -45,7 +45,21 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, what:
     stored = spark.read.parquet(path).columns
     check_required(stored, what)
     present = [f for f in schema.fields if f.name in stored]
-    return spark.read.schema(T.StructType(present)).parquet(path)
+    return spread_small_scan(spark.read.schema(T.StructType(present)).parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A small input stored as one file of one row group is read by a single
+    task, which would then parse every cell alone. Large inputs split into
+    many partitions and are returned unchanged. Column pruning and filters
+    still reach the scan below the round-robin exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_current_exports(spark: SparkSession, path: str) -> DataFrame:
