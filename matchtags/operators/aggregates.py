@@ -145,9 +145,9 @@ def histogram(df: DataFrame, value: str, by: list[str], maxbins: int = 15) -> Da
     """Equal-width bins over ``value`` chosen from its range, counted per ``by``.
 
     Rows are first counted per distinct ``(value, by)``; the range, step and
-    edges come from those counts as a one-row scalar subquery, and the counts
-    are then summed per bin. Bins are half-open except the last, which also
-    holds its right edge. Only bins with rows appear.
+    edges come from those counts as one scalar subquery, referenced once, and
+    the counts are then summed per bin. Bins are half-open except the last,
+    which also holds its right edge. Only bins with rows appear.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value, *by).agg(F.count(F.lit(1)).alias("_n"))
     lo, hi = F.min(value), F.max(value)
@@ -156,14 +156,15 @@ def histogram(df: DataFrame, value: str, by: list[str], maxbins: int = 15) -> Da
     end = F.ceil(hi / step) * step
     nbins = F.greatest(F.round((end - start) / step).cast("bigint"), F.lit(1).cast("bigint"))
     edges = counts.agg(F.struct(start.alias("start"), step.alias("step"), nbins.alias("nbins"))).scalar()
-    index = F.least(F.floor((F.col(value) - edges["start"]) / edges["step"]), edges["nbins"] - 1)
-    binned = counts.withColumn("_i", index)
+    with_edges = counts.select("*", F.inline(F.array(edges)))
+    index = F.least(F.floor((F.col(value) - F.col("start")) / F.col("step")), F.col("nbins") - 1)
+    binned = with_edges.select(*by, "_n", "start", "step", index.alias("_i"))
     return (
-        binned.groupBy("_i", *by)
+        binned.groupBy("_i", "start", "step", *by)
         .agg(F.sum("_n").alias("n"))
         .select(
-            (edges["start"] + F.col("_i") * edges["step"]).alias("bin_start"),
-            (edges["start"] + (F.col("_i") + 1) * edges["step"]).alias("bin_end"),
+            (F.col("start") + F.col("_i") * F.col("step")).alias("bin_start"),
+            (F.col("start") + (F.col("_i") + 1) * F.col("step")).alias("bin_end"),
             *by,
             "n",
         )
