@@ -489,3 +489,20 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, analysts=ALL, labels=A
     """Write every report and indicator for one facet selection; returns the written tables."""
     out_dir = fresh_path(spark, "dashboard")
     return dashboard.refresh(spark, Inputs(spark, data_dir).loaded, out_dir, analysts, labels, phases, polarities)
+
+
+# Further reports
+
+
+def snapshot_match_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and bad moments per match over the current snapshot only, so re-uploaded and
+    revised files count once."""
+    t = Inputs(spark, data_dir)
+    current = uploads.latest_snapshot(t.loaded, t.exports)
+    return reports.match_polarity(views.default_view(current))
+
+
+def tagging_delay_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group, how long after tagging its exports were uploaded."""
+    t = Inputs(spark, data_dir)
+    return uploads.tagging_delay_by_analyst(t.exports, t.current_raw)

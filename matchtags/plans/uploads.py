@@ -265,3 +265,21 @@ def player_number_conflicts(players: DataFrame) -> DataFrame:
         )
         .filter(F.size("numbers") > 1)
     )
+
+
+def tagging_delay_by_analyst(exports: DataFrame, current_raw: DataFrame, days: int = 7) -> DataFrame:
+    """Per uploading group: uploads with tagged rows, and the delay from the last tagged clip
+    of each upload to its upload time (mean and longest, in hours), with the uploads that
+    came more than ``days`` days after their last tag.
+
+    Tagging times are reduced to one row per upload before meeting the upload log.
+    """
+    last_tag = current_raw.groupBy("export_id").agg(F.max("tagged_at").alias("_last_tag"))
+    uploads = exports.select("export_id", "analyst", "uploaded_at").join(last_tag, "export_id")
+    hours = (F.unix_micros("uploaded_at") - F.unix_micros("_last_tag")) / F.lit(3_600_000_000.0)
+    return uploads.withColumn("_hours", hours).groupBy("analyst").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
+        F.avg("_hours").alias("avg_delay_hours"),
+        F.max("_hours").alias("max_delay_hours"),
+        F.count_if(F.col("_hours") > F.lit(24.0 * days)).alias("n_late"),
+    )
