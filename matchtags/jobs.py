@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matchtags.operators.filters import ALL, drop_null, filter_moments
-from matchtags.operators.mentions import explode_players, separator_for
 from matchtags.plans import approx, dashboard, links, models, profiles, reports, uploads, views
 from matchtags.session import fresh_path
 from matchtags.sources.schemas import LOADED_SCHEMA
@@ -375,11 +374,9 @@ def player_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_player_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player mentions of legacy exports loaded on their own, one separator for the load."""
-    legacy = load_moments(Inputs(spark, data_dir).legacy_raw)
-    view = drop_null(legacy, "analyst", "match_ref", "phase")
-    sep = separator_for(view, "players_involved")
-    keep = ["export_id", "analyst", "match_ref", "polarity"]
-    return explode_players(view, keep, column="players_involved", sep=sep)
+    raw = Inputs(spark, data_dir).legacy_raw
+    view = drop_null(load_moments(raw), "analyst", "match_ref", "phase")
+    return views.player_mentions_of_load(view, raw.columns, ["export_id", "analyst", "match_ref", "polarity"])
 
 
 # Pairs, groups and approximate overviews

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from matchtags.functions.text import is_bad_number, is_unknown_polarity, null_rule
 from matchtags.operators.aggregates import GOOD
 from matchtags.sources.exports import normalise, union_by_name
-from matchtags.sources.schemas import PLAYER_COLUMNS, REQUIRED_COLUMNS
+from matchtags.sources.schemas import LOADED_COLUMNS, PLAYER_COLUMNS, REQUIRED_COLUMNS
 
 # Issue names of a quarantined row, in the order they are listed.
 ISSUES = ("minute", "duration", "polarity", "required")
@@ -105,19 +105,37 @@ def issue_list() -> F.Column:
 
 
 def quarantine(*raw_frames: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (clean loaded rows, quarantined rows with their issues)."""
-    raw = union_by_name([row_issues(r) for r in raw_frames]).withColumn("_issues", issue_list())
-    bad = raw.filter(F.size("_issues") > 0).select(
+    """Split raw rows into (clean loaded rows, quarantined rows with their issues).
+
+    Each row is normalised once; its issues compare the parsed values with
+    the raw texts (a present minute that did not parse is an issue), so no
+    cell is parsed twice.
+    """
+    opponent = any("adversario" in frame.columns for frame in raw_frames)
+    texts = {"_minute_text": "minute", "_duration_text": "duration_sec", "_polarity_text": "polarity"}
+    parts = [
+        normalise(frame.select("*", *[null_rule(c).alias(alias) for alias, c in texts.items()]), opponent, tuple(texts))
+        for frame in raw_frames
+    ]
+    rows = union_by_name(parts).withColumns(
+        {
+            "_bad_minute": F.col("_minute_text").isNotNull() & F.col("minute").isNull(),
+            "_bad_duration": F.col("_duration_text").isNotNull() & F.col("duration_sec").isNull(),
+            "_unknown_polarity": is_unknown_polarity("_polarity_text"),
+            "_missing_required": F.col("analyst").isNull() | F.col("match_ref").isNull() | F.col("phase").isNull(),
+        }
+    ).withColumn("_issues", issue_list())
+    bad = rows.filter(F.size("_issues") > 0).select(
         "export_id",
-        null_rule("analyst").alias("analyst"),
-        null_rule("match_ref").alias("match_ref"),
-        null_rule("phase").alias("phase"),
-        null_rule("minute").alias("minute_text"),
-        null_rule("duration_sec").alias("duration_text"),
-        null_rule("polarity").alias("polarity_text"),
+        "analyst",
+        "match_ref",
+        "phase",
+        F.col("_minute_text").alias("minute_text"),
+        F.col("_duration_text").alias("duration_text"),
+        F.col("_polarity_text").alias("polarity_text"),
         F.col("_issues").alias("issues"),
     )
-    clean = normalise(raw.filter(F.size("_issues") == 0).drop("_issues", "_bad_minute", "_bad_duration", "_unknown_polarity", "_missing_required"))
+    clean = rows.filter(F.size("_issues") == 0).select(*LOADED_COLUMNS)
     return clean, bad
 
 

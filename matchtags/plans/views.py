@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matchtags.operators.filters import ALL, filter_moments
-from matchtags.operators.mentions import explode_players, explode_tokens
+from matchtags.operators.mentions import explode_players, explode_tokens, separator_for
 
 MENTION_CONTEXT = ["export_id", "analyst", "match_ref", "jogo_label", "phase", "zone", "polarity", "minute"]
 PLAYER_CONTEXT = ["export_id", "analyst", "match_ref", "jogo_label", "phase", "zone", "polarity"]
@@ -33,3 +33,16 @@ def qualifier_mentions(view: DataFrame) -> DataFrame:
 def player_mentions(view: DataFrame) -> DataFrame:
     """One row per player mention of the given moments, number and name parsed."""
     return explode_players(view, PLAYER_CONTEXT)
+
+
+def player_mentions_of_load(view: DataFrame, source_columns, keep: list[str] | None = None) -> DataFrame:
+    """Player mentions, choosing the players column the way exports define it.
+
+    ``players_involved_names`` (split on ';') when any export of the load has
+    that column; otherwise ``players_involved``, split on ';' if any cell of
+    the given rows holds one and on ',' otherwise, one choice for the load.
+    """
+    keep = PLAYER_CONTEXT if keep is None else keep
+    if "players_involved_names" in set(source_columns):
+        return explode_players(view, keep)
+    return explode_players(view, keep, column="players_involved", sep=separator_for(view, "players_involved"))

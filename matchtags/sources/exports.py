@@ -77,19 +77,20 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def normalise(raw: DataFrame, opponent_column: bool | None = None) -> DataFrame:
+def normalise(raw: DataFrame, opponent_column: bool | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed moments from raw exported rows, with the columns of ``LOADED_SCHEMA``.
 
     A column the frame lacks is a typed null. The match label is the bare
     match code only when no frame of the load has an opponent column
     (``opponent_column`` False); when some frame has one, rows of a frame
     without it get a null label. By default the frame's own columns decide.
+    Columns named in ``keep`` are passed through after the loaded columns.
     """
     present = frozenset(raw.columns)
     if opponent_column is None:
         opponent_column = "adversario" in present
     app = raw.sparkSession.sparkContext.applicationId
-    return raw.select(*_normalising_columns(app, present, opponent_column))
+    return raw.select(*_normalising_columns(app, present, opponent_column), *keep)
 
 
 @lru_cache(maxsize=64)

@@ -155,3 +155,37 @@ def test_duration_profile(full):
     _, view, *_ = full
     rows = {r["phase"]: tuple(r)[1:] for r in profiles.duration_by_phase(view).collect()}
     assert rows["attack"] == (3, 2, 12.5, 15.0)
+
+
+def _legacy_players(spark, names, analysts):
+    frames = read_csv_exports(spark, [os.path.join(FIXTURES, n) for n in names])
+    loaded = load_moments(*frames)
+    view = filter_moments(loaded, analysts=analysts)
+    columns = {c for f in frames for c in f.columns}
+    return sorted(r["player_name"] for r in views.player_mentions_of_load(view, columns).collect())
+
+
+def test_fallback_player_column_uses_comma_for_a_comma_file(spark):
+    assert _legacy_players(spark, ["legacy_comma.csv"], []) == ["Eva Sol", "Eva Sol", "Ivo Mar"]
+
+
+def test_one_separator_for_the_whole_load(spark):
+    names = _legacy_players(spark, ["legacy_comma.csv", "legacy_semicolon.csv"], [])
+    assert "Eva Sol,#11 Ivo Mar" in names and "Gil Rio" in names
+
+
+def test_separator_is_chosen_over_the_filtered_rows(spark):
+    names = _legacy_players(spark, ["legacy_comma.csv", "legacy_semicolon.csv"], ["G3"])
+    assert names == ["Eva Sol", "Eva Sol", "Ivo Mar"]
+
+
+def test_quarantine_splits_every_loaded_row(spark, sf001):
+    from matchtags.jobs import Inputs
+    from matchtags.plans import uploads
+
+    t = Inputs(spark, sf001)
+    clean, bad = uploads.quarantine(t.current_raw, t.legacy_raw)
+    loaded = Counter(tuple(r) for r in t.loaded.collect())
+    kept = Counter(tuple(r) for r in clean.collect())
+    assert not (kept - loaded)
+    assert sum(kept.values()) + bad.count() == sum(loaded.values())
