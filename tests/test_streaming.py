@@ -71,3 +71,13 @@ def test_ingest_and_running_counts_across_restarts(spark, arrivals):
     result = live.current_result(spark, run_table, ["jogo_label", "match_ref"])
     expected = reports.match_polarity(t.view)
     assert _rows(result.select(*expected.columns)) == _rows(expected)
+
+
+def test_compacted_table_equals_current_result(spark, arrivals):
+    root, land, t = arrivals
+    table = f"{root}/minute_balance"
+    land(0)
+    current, legacy = _streams(spark, root)
+    live.start_running_table(live.running_minute_balance(live.stream_loaded(current, legacy)), table, f"{root}/ck_mb").awaitTermination()
+    compacted = live.compact(spark, table, ["minute"], f"{root}/minute_balance_compacted")
+    assert _rows(compacted) == _rows(live.current_result(spark, table, ["minute"]))
