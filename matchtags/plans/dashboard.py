@@ -62,6 +62,8 @@ def refresh(spark: SparkSession, loaded: DataFrame, out_dir: str, analysts=ALL,
             player: str | None = None) -> DataFrame:
     """Write the filtered moments, mention tables and every report under ``out_dir``.
 
+    Fails rather than replace a table that already exists there.
+
     Returns one row per written table: its name, path and number of rows.
     """
     out_dir = out_dir.rstrip("/")
@@ -69,7 +71,7 @@ def refresh(spark: SparkSession, loaded: DataFrame, out_dir: str, analysts=ALL,
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         table = spark.read.parquet(path)
         written.append((name, path, table.count()))
         return table
