@@ -48,8 +48,6 @@ def read_csv_group(spark: SparkSession, paths: list[str], header: str, multi_lin
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )
