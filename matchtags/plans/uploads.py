@@ -44,7 +44,7 @@ def _row_digest(raw: DataFrame) -> F.Column:
         for f in raw.schema.fields
         if f.name != "export_id"
     ]
-    return F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256))
 
 
 def header_ok(header_line: str | F.Column = "header_line") -> F.Column:
