@@ -503,3 +503,8 @@ def tagging_delay_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, how long after tagging its exports were uploaded."""
     t = Inputs(spark, data_dir)
     return uploads.tagging_delay_by_analyst(t.exports, t.current_raw)
+
+
+def group_polarity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's share of good moments per match and phase against the other groups'."""
+    return profiles.group_polarity_agreement(Inputs(spark, data_dir).view)
