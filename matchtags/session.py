@@ -36,11 +36,13 @@ def shared_root(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        # Without a local SparkContext (Spark Connect) the server applies the setting.
+        pass
     return root.rstrip("/")
 
 

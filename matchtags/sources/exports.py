@@ -56,10 +56,14 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     many partitions and are returned unchanged. Column pruning and filters
     still reach the scan below the round-robin exchange.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the
+        # scan as the server planned it.
+        return df
+    return df.repartition(slots) if parts < slots else df
 
 
 def read_current_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -89,8 +93,14 @@ def normalise(raw: DataFrame, opponent_column: bool | None = None, keep: tuple[s
     present = frozenset(raw.columns)
     if opponent_column is None:
         opponent_column = "adversario" in present
-    app = raw.sparkSession.sparkContext.applicationId
-    return raw.select(*_normalising_columns(app, present, opponent_column), *keep)
+    return raw.select(*_normalising_columns(_session_key(raw), present, opponent_column), *keep)
+
+
+def _session_key(df: DataFrame) -> str:
+    try:
+        return df.sparkSession.sparkContext.applicationId
+    except Exception:
+        return str(id(df.sparkSession))
 
 
 @lru_cache(maxsize=64)
