@@ -69,8 +69,8 @@ def lenient_number(c: Column | str) -> Column:
     pattern guard keeps only plain decimal and exponent notation.
     """
     s = strip(null_rule(c))
-    value = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_bad_number(c: Column | str) -> Column:
