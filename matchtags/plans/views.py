@@ -35,14 +35,16 @@ def player_mentions(view: DataFrame) -> DataFrame:
     return explode_players(view, PLAYER_CONTEXT)
 
 
-def player_mentions_of_load(view: DataFrame, source_columns, keep: list[str] | None = None) -> DataFrame:
+def player_mentions_of_load(view: DataFrame, source_columns, keep: list[str] | None = None, sep: str | None = None) -> DataFrame:
     """Player mentions, choosing the players column the way exports define it.
 
     ``players_involved_names`` (split on ';') when any export of the load has
     that column; otherwise ``players_involved``, split on ';' if any cell of
     the given rows holds one and on ',' otherwise, one choice for the load.
+    A caller that knows the separator passes ``sep`` and saves that pass.
     """
     keep = PLAYER_CONTEXT if keep is None else keep
     if "players_involved_names" in set(source_columns):
         return explode_players(view, keep)
-    return explode_players(view, keep, column="players_involved", sep=separator_for(view, "players_involved"))
+    chosen = sep if sep is not None else separator_for(view, "players_involved")
+    return explode_players(view, keep, column="players_involved", sep=chosen)

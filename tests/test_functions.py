@@ -33,6 +33,8 @@ def py_player(token):
     return None, token
 
 
+# Made-up cells in the shapes exports hold: stoppage time, decimal commas,
+# units, ordinals, null words, padding of several whitespace kinds.
 CELLS = ["12", " 12 ", "45+2", "1,5", "12s", "x", "1º", "intervalo", "NaN", "nan", "", "NA", "-4", "6.5", "1e3", "1e999",
          "+7", ".5", "5.", " 12　", "\t3\n", "None", "null", "N/A", "--", "?", None]
 

@@ -189,3 +189,11 @@ def test_quarantine_splits_every_loaded_row(spark, sf001):
     kept = Counter(tuple(r) for r in clean.collect())
     assert not (kept - loaded)
     assert sum(kept.values()) + bad.count() == sum(loaded.values())
+
+
+def test_explicit_separator_skips_the_choice(spark):
+    frames = read_csv_exports(spark, [os.path.join(FIXTURES, "legacy_semicolon.csv")])
+    view = filter_moments(load_moments(*frames), analysts=[])
+    columns = {c for f in frames for c in f.columns}
+    names = sorted(r["player_name"] for r in views.player_mentions_of_load(view, columns, sep=",").collect())
+    assert names == ["Gil Rio;6 Leo Vaz"]
