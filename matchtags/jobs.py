@@ -117,8 +117,7 @@ def match_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values offered by each sidebar and drill-down filter."""
-    t = Inputs(spark, data_dir)
-    return reports.filter_options(t.loaded, t.view, t.players)
+    return reports.filter_options_one_pass(Inputs(spark, data_dir).loaded)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,14 +26,35 @@ ALL = _All()
 ANY = "all"
 
 
-def facet(df: DataFrame, column: str, selection=ALL) -> DataFrame:
-    """Keep rows by one facet: ``ALL`` (non-null), a list of values, or empty (no filter)."""
+def facet_condition(column: str, selection=ALL) -> Column | None:
+    """The predicate of one facet: ``ALL`` (non-null), a list of values, or None for empty."""
     if selection is ALL:
-        return df.filter(F.col(column).isNotNull())
+        return F.col(column).isNotNull()
     values = [selection] if isinstance(selection, str) else list(selection)
     if not values:
-        return df
-    return df.filter(F.col(column).isin(values))
+        return None
+    return F.col(column).isin(values)
+
+
+def facet(df: DataFrame, column: str, selection=ALL) -> DataFrame:
+    """Keep rows by one facet: ``ALL`` (non-null), a list of values, or empty (no filter)."""
+    condition = facet_condition(column, selection)
+    return df if condition is None else df.filter(condition)
+
+
+def moments_condition(analysts=ALL, labels=ALL, phases=ALL, polarities=ALL) -> Column:
+    """The four sidebar facets combined with AND, as one predicate (true when none applies)."""
+    condition = F.lit(True)
+    for column, selection in (
+        ("analyst", analysts),
+        ("jogo_label", labels),
+        ("phase", phases),
+        ("polarity", polarities),
+    ):
+        term = facet_condition(column, selection)
+        if term is not None:
+            condition = condition & term
+    return condition
 
 
 def filter_moments(df: DataFrame, analysts=ALL, labels=ALL, phases=ALL, polarities=ALL) -> DataFrame:

@@ -24,8 +24,9 @@ from matchtags.operators.aggregates import (
     success_grid,
     balance,
 )
-from matchtags.operators.filters import ANY, drop_null, equals_unless_any, facet_values, select_present
+from matchtags.operators.filters import ALL, ANY, drop_null, equals_unless_any, facet_values, moments_condition, select_present
 from matchtags.operators.ranking import keep_keys, top_k, top_k_per_group
+from matchtags.plans.links import distinct_players
 
 EXPLORER_COLUMNS = (
     "analyst", "match_ref", "minute", "polarity", "phase", "categories", "qualifiers", "zone",
@@ -44,6 +45,31 @@ def filter_options(loaded: DataFrame, view: DataFrame, players: DataFrame) -> Da
     return unfiltered.unionByName(filtered).unionByName(names).distinct()
 
 
+def filter_options_one_pass(loaded: DataFrame, analysts=ALL, labels=ALL, phases=ALL, polarities=ALL) -> DataFrame:
+    """``filter_options`` for a facet selection in one pass over the loaded rows.
+
+    Every row offers its group, label and phase; rows inside the selection
+    also offer their match, priority and player names (parsed as in the
+    player mentions). One explode and one distinct replace three scans.
+    """
+    def pair(name: str, value):
+        return F.struct(F.lit(name).alias("facet"), value.alias("value"))
+
+    everywhere = F.array(pair("analyst", F.col("analyst")), pair("jogo_label", F.col("jogo_label")), pair("phase", F.col("phase")))
+    names = F.coalesce(distinct_players("players_involved_names"), F.array().cast("array<string>"))
+    selected = F.concat(
+        F.array(pair("match_ref", F.col("match_ref")), pair("priority", F.col("priority"))),
+        F.transform(names, lambda n: pair("player", n)),
+    )
+    offered = F.when(moments_condition(analysts, labels, phases, polarities), F.concat(everywhere, selected)).otherwise(everywhere)
+    return (
+        loaded.select(F.explode(offered).alias("kv"))
+        .select("kv.facet", "kv.value")
+        .filter(F.col("value").isNotNull())
+        .distinct()
+    )
+
+
 def kpi_summary(view: DataFrame, players: DataFrame) -> DataFrame:
     """One row of headline indicators; counts are taken before any expansion.
 
@@ -140,9 +166,11 @@ def minute_intensity(view: DataFrame) -> DataFrame:
 def phase_volume(view: DataFrame) -> DataFrame:
     """Good and bad moments per phase, zeros included, smallest phase total first."""
     counts = polarity_counts(drop_null(view, "phase"), ["phase"])
-    return polarity_long(counts.select("phase", GOOD, BAD), ["phase"]).join(
-        counts.select("phase", "total"), "phase"
-    ).orderBy("total", "phase", "polarity").drop("total")
+    rows = F.array(
+        F.struct(F.lit(GOOD).alias("polarity"), F.col(GOOD).alias("n")),
+        F.struct(F.lit(BAD).alias("polarity"), F.col(BAD).alias("n")),
+    )
+    return counts.select("phase", "total", F.inline(rows)).orderBy("total", "phase", "polarity").drop("total")
 
 
 def phase_share_by_match(view: DataFrame) -> DataFrame:

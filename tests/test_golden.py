@@ -197,3 +197,12 @@ def test_explicit_separator_skips_the_choice(spark):
     columns = {c for f in frames for c in f.columns}
     names = sorted(r["player_name"] for r in views.player_mentions_of_load(view, columns, sep=",").collect())
     assert names == ["Gil Rio;6 Leo Vaz"]
+
+
+@pytest.mark.parametrize("selection", [{}, {"analysts": []}, {"analysts": [], "phases": []}, {"polarities": ["mau"]}])
+def test_one_pass_filter_options_equal_the_three_input_form(full, selection):
+    loaded = full[0]
+    view = filter_moments(loaded, **selection)
+    three = reports.filter_options(loaded, view, views.player_mentions(view))
+    one = reports.filter_options_one_pass(loaded, **selection)
+    assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in three.collect())
