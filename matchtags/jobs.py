@@ -122,14 +122,12 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline indicators of the default view."""
-    t = Inputs(spark, data_dir)
-    return reports.kpi_summary(t.view, t.players)
+    return reports.kpi_summary_one_pass(Inputs(spark, data_dir).view)
 
 
 def kpi_cards_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline indicators as display text."""
-    t = Inputs(spark, data_dir)
-    return reports.kpi_cards_text(reports.kpi_summary(t.view, t.players))
+    return reports.kpi_cards_text(reports.kpi_summary_one_pass(Inputs(spark, data_dir).view))
 
 
 def match_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,56 @@ def kpi_summary(view: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def kpi_summary_one_pass(view: DataFrame) -> DataFrame:
+    """``kpi_summary`` reading the moments once.
+
+    Each moment emits one record keyed by its match and one record per
+    distinct player name in its players cell; the records are aggregated per
+    (kind, key), which counts distinct matches and players with partial
+    aggregation, and a final one-row aggregate sums them.
+    """
+    names = F.coalesce(distinct_players("players_involved_names"), F.array().cast("array<string>"))
+
+    def record(kind: int, key, good, bad, duration):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            key.alias("key"),
+            good.cast("bigint").alias("bom"),
+            bad.cast("bigint").alias("mau"),
+            duration.cast("double").alias("dur"),
+        )
+
+    moment = record(0, F.col("match_ref"), F.col("polarity") == GOOD, F.col("polarity") == BAD, F.col("duration_sec"))
+    players = F.transform(names, lambda n: record(1, n, F.lit(0), F.lit(0), F.lit(None)))
+    records = view.select(F.inline(F.concat(F.array(moment), players)))
+    per_key = records.groupBy("kind", "key").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("bom").alias("_bom"),
+        F.sum("mau").alias("_mau"),
+        F.sum("dur").alias("_dur"),
+        F.count("dur").alias("_timed"),
+    )
+    moments = F.col("kind") == 0
+    counts = per_key.agg(
+        F.coalesce(F.sum(F.when(moments, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_total"),
+        F.coalesce(F.sum(F.when(moments, F.col("_bom"))), F.lit(0)).cast("bigint").alias("n_bom"),
+        F.coalesce(F.sum(F.when(moments, F.col("_mau"))), F.lit(0)).cast("bigint").alias("n_mau"),
+        F.count_if(moments & F.col("key").isNotNull()).alias("n_matches"),
+        F.count_if(F.col("kind") == 1).alias("n_players"),
+        (F.sum("_dur") / F.sum("_timed")).alias("avg_duration_sec"),
+    )
+    return counts.select(
+        "n_total",
+        "n_bom",
+        "n_mau",
+        percent("n_bom", "n_total").alias("pct_bom"),
+        percent("n_mau", "n_total").alias("pct_mau"),
+        "n_matches",
+        "n_players",
+        "avg_duration_sec",
+    )
+
+
 def kpi_cards_text(kpi: DataFrame) -> DataFrame:
     """The indicator cards as display text, such as '3 (50%)' and '20s'."""
     return kpi.select(

@@ -206,3 +206,11 @@ def test_one_pass_filter_options_equal_the_three_input_form(full, selection):
     three = reports.filter_options(loaded, view, views.player_mentions(view))
     one = reports.filter_options_one_pass(loaded, **selection)
     assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in three.collect())
+
+
+@pytest.mark.parametrize("selection", [{}, {"analysts": []}, {"analysts": ["G9"]}])
+def test_one_pass_kpi_equals_the_two_input_form(full, selection):
+    view = filter_moments(full[0], **selection)
+    two = reports.kpi_summary(view, views.player_mentions(view)).first()
+    one = reports.kpi_summary_one_pass(view).first()
+    assert tuple(one) == tuple(two)
