@@ -304,12 +304,23 @@ def _one_player(players: DataFrame, name: str | None) -> DataFrame:
 
 
 def player_summary(players: DataFrame, name: str | None = None) -> DataFrame:
-    """One row of a player's mentions, good and bad counts and shares (null shares without mentions)."""
-    counts = _one_player(players, name).agg(
+    """One row of a player's mentions, good and bad counts and shares (null shares without mentions).
+
+    Without a name, the first player by code point is summarised: mentions
+    are counted per player and the smallest name's counts are taken with
+    ``min_by``, so the mentions are read once.
+    """
+    measures = [
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("polarity") == GOOD).alias(GOOD),
         F.count_if(F.col("polarity") == BAD).alias(BAD),
-    )
+    ]
+    if name is None:
+        per_player = players.groupBy("player_name").agg(*measures)
+        first = per_player.agg(F.min_by(F.struct("total", GOOD, BAD), "player_name").alias("_s"))
+        counts = first.select(*[F.coalesce(F.col(f"_s.{c}"), F.lit(0)).cast("bigint").alias(c) for c in ("total", GOOD, BAD)])
+    else:
+        counts = players.filter(F.col("player_name") == F.lit(name)).agg(*measures)
     return counts.select(
         "total",
         GOOD,
