@@ -40,6 +40,11 @@ def grouped_count(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
     return df.filter(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def frequency(df: DataFrame, column: str, name: str = "count") -> DataFrame:
+    """Rows per non-null value of ``column``, most frequent first, ties by value."""
+    return grouped_count(df, [column], name).orderBy(F.col(name).desc(), F.col(column))
+
+
 def polarity_long(counts: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
     """Two rows per group, 'bom' and 'mau', from ``polarity_counts`` output; zeros kept."""
     return counts.select(*keys, GOOD, BAD).unpivot(keys, [GOOD, BAD], "polarity", name)

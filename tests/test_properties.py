@@ -66,3 +66,11 @@ def test_results_do_not_depend_on_partitioning(spark, t):
     a = Counter(tuple(r) for r in reports.top_categories_by_polarity(t.categories).collect())
     b = Counter(tuple(r) for r in reports.top_categories_by_polarity(views.category_mentions(view)).collect())
     assert a == b
+
+
+def test_frequency_orders_by_count_then_value(spark):
+    from matchtags.operators.aggregates import frequency
+
+    # Made-up values with a tie and a null.
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",), ("a",), (None,), ("d",)], "v string")
+    assert [tuple(r) for r in frequency(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1), ("d", 1)]
