@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from matchtags import jobs
@@ -36,3 +38,29 @@ def test_default_view_prunes_the_legacy_scan_and_unused_columns(spark, sf0001):
 def test_top_per_group_is_cut_before_the_shuffle(spark, sf0001):
     df = jobs.top_categories_by_polarity(spark, sf0001)
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def _executed_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("kpi_summary", 1),
+        ("match_polarity", 1),
+        ("phase_volume", 1),
+        ("category_coverage", 1),
+        ("group_polarity_agreement", 1),
+        ("filter_options", 2),
+    ],
+)
+def test_reports_read_their_input_once(spark, sf0001, name, scans):
+    plan = _executed_plan(getattr(jobs, name)(spark, sf0001))
+    assert plan.count("FileScan") == scans, plan
+
+
+def test_histogram_edges_run_once(spark, sf0001):
+    plan = _executed_plan(jobs.minute_histogram(spark, sf0001))
+    assert len(set(re.findall(r"Subquery subquery#([0-9]+)", plan))) == 1
