@@ -492,8 +492,7 @@ def snapshot_match_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and bad moments per match over the current snapshot only, so re-uploaded and
     revised files count once."""
     t = Inputs(spark, data_dir)
-    current = uploads.latest_snapshot(t.loaded, t.exports)
-    return reports.match_polarity(views.default_view(current))
+    return uploads.snapshot_match_polarity(t.view, t.exports)
 
 
 def tagging_delay_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchtags.functions.text import is_bad_number, is_unknown_polarity, null_rule
-from matchtags.operators.aggregates import GOOD
+from matchtags.functions.format import percent
+from matchtags.operators.aggregates import BAD, GOOD
+from matchtags.operators.filters import drop_null
 from matchtags.sources.exports import normalise, union_by_name
 from matchtags.sources.schemas import LOADED_COLUMNS, PLAYER_COLUMNS, REQUIRED_COLUMNS
 
@@ -242,7 +244,11 @@ def unregistered_matches(loaded: DataFrame, matches: DataFrame) -> DataFrame:
         F.sum("_n").alias("n_rows"),
         F.count("export_id").alias("n_exports"),
     )
-    return per_match.join(matches.select("match_ref"), "match_ref", "left_anti")
+    # A left join and a null test, not an anti join: the optimizer would push
+    # an anti join below the aggregation onto every loaded row, and with a
+    # register too large to broadcast that shuffles all rows by match.
+    registered = matches.select("match_ref", F.lit(True).alias("_registered"))
+    return per_match.join(registered, "match_ref", "left").filter(F.col("_registered").isNull()).drop("_registered")
 
 
 def upload_volume_by_analyst(exports: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -301,3 +307,21 @@ def tagging_delay_by_analyst(exports: DataFrame, current_raw: DataFrame, days: i
         F.max("_hours").alias("max_delay_hours"),
         F.count_if(F.col("_hours") > F.lit(24.0 * days)).alias("n_late"),
     )
+
+
+def snapshot_match_polarity(view: DataFrame, exports: DataFrame) -> DataFrame:
+    """Good and bad moments per (label, match) counting only each group's current upload.
+
+    Moments are counted per (upload, label, match) first; those counts, one row per
+    upload and label, meet the current upload ids in an inner join (each id is
+    current for one group only), so the moments themselves are never shuffled by
+    upload.
+    """
+    per_upload = drop_null(view, "jogo_label", "match_ref").groupBy("export_id", "jogo_label", "match_ref").agg(
+        F.count_if(F.col("polarity") == GOOD).alias("_bom"),
+        F.count_if(F.col("polarity") == BAD).alias("_mau"),
+    )
+    current = per_upload.join(current_uploads(exports), "export_id")
+    counts = current.groupBy("jogo_label", "match_ref").agg(F.sum("_bom").alias(GOOD), F.sum("_mau").alias(BAD))
+    total = F.col(GOOD) + F.col(BAD)
+    return counts.select("jogo_label", "match_ref", GOOD, BAD, total.alias("total"), percent(F.col(GOOD), total).alias("pct_bom"))
