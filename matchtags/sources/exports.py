@@ -39,10 +39,12 @@ def check_required(columns, what: str = "export") -> None:
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
     """Read Parquet exports with an explicit schema after checking their columns.
 
-    The check reads only the file footers. Reading with the explicit schema
-    then keeps every text cell as text, whatever the writer inferred.
+    The check reads only the file footers, merged over all files, so a column
+    that some uploads lack (a description, say) is still read where present.
+    Reading with the explicit schema then keeps every text cell as text,
+    whatever the writer inferred.
     """
-    stored = spark.read.parquet(path).columns
+    stored = spark.read.option("mergeSchema", "true").parquet(path).columns
     check_required(stored, what)
     present = [f for f in schema.fields if f.name in stored]
     return spread_small_scan(spark.read.schema(T.StructType(present)).parquet(path))
