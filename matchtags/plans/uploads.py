@@ -148,7 +148,13 @@ def current_uploads(exports: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(loaded: DataFrame, exports: DataFrame) -> DataFrame:
-    """Loaded rows of current uploads only; rows of replaced or unlogged uploads are absent."""
+    """Loaded rows of current uploads only; rows of replaced or unlogged uploads are absent.
+
+    The current ids (one per group and match) are joined without a hint:
+    adaptive execution broadcasts them when their measured size is under the
+    broadcast threshold, and otherwise shuffles both sides by upload id and
+    splits the partitions of oversized uploads.
+    """
     return loaded.join(current_uploads(exports), "export_id", "left_semi")
 
 
