@@ -1,9 +1,9 @@
 -- Per uploading group, the delay from each upload's last tagged clip to its upload time.
 , last_tag AS (SELECT export_id, max(tagged_at) AS last_tag FROM moments GROUP BY export_id),
 u AS (
-  SELECT e.analyst, (epoch_us(e.uploaded_at) - epoch_us(l.last_tag)) / 3600000000.0 AS hours
+  SELECT e.analyst, (epoch_us(e.uploaded_at) - epoch_us(l.last_tag)) / CAST(3600000000.0 AS DOUBLE) AS hours
   FROM exports e JOIN last_tag l ON l.export_id = e.export_id
 )
 SELECT analyst, count(*) AS n_uploads, avg(hours) AS avg_delay_hours, max(hours) AS max_delay_hours,
-       count(*) FILTER (WHERE hours > 168.0) AS n_late
+       count(*) FILTER (WHERE hours > CAST(168.0 AS DOUBLE)) AS n_late
 FROM u GROUP BY analyst
