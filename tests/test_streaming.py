@@ -81,3 +81,34 @@ def test_compacted_table_equals_current_result(spark, arrivals):
     live.start_running_table(live.running_minute_balance(live.stream_loaded(current, legacy)), table, f"{root}/ck_mb").awaitTermination()
     compacted = live.compact(spark, table, ["minute"], f"{root}/minute_balance_compacted")
     assert _rows(compacted) == _rows(live.current_result(spark, table, ["minute"]))
+
+
+def test_category_and_hourly_counts_across_restarts(spark, sf0001):
+    from matchtags.plans import views as plan_views
+
+    root = tempfile.mkdtemp(prefix="run-stream2-")
+    t = Inputs(spark, sf0001)
+    ids = sorted(r[0] for r in t.exports.select("export_id").collect())
+    cut = ids[len(ids) // 2]
+    waves = [F.col("export_id") <= cut, F.col("export_id") > cut]
+    cats, hours = f"{root}/cats", f"{root}/hours"
+    for i, wave in enumerate(waves):
+        t.current_raw.filter(wave).write.mode("append").parquet(f"{root}/current")
+        t.legacy_raw.filter(wave).write.mode("append").parquet(f"{root}/legacy")
+        current, legacy = _streams(spark, root)
+        live.start_running_table(live.running_category_counts(live.stream_loaded(current, legacy)), cats, f"{root}/ck_cats").awaitTermination()
+        current, _ = _streams(spark, root)
+        live.start_running_table(live.hourly_activity(current), hours, f"{root}/ck_hours").awaitTermination()
+        if i == 0:
+            _drop_last_commit(f"{root}/ck_cats")
+            _drop_last_commit(f"{root}/ck_hours")
+    got = live.current_result(spark, cats, ["polarity", "category"])
+    expected = plan_views.category_mentions(t.view).groupBy("polarity", "category").count()
+    assert _rows(got.select("polarity", "category", "n_mentions")) == _rows(expected)
+    got_hours = live.current_result(spark, hours, ["window_start"])
+    expected_hours = (
+        t.loaded.filter(F.col("tagged_at").isNotNull())
+        .groupBy(F.window("tagged_at", "1 hour").start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("polarity") == "bom").alias("n_bom"))
+    )
+    assert _rows(got_hours.select("window_start", "n_rows", "n_bom")) == _rows(expected_hours)
