@@ -135,6 +135,17 @@ def success_grid(df: DataFrame, row: str, column: str, name: str = "pct") -> Dat
     )
 
 
+def to_wide(grid: DataFrame, row: str, column: str, value: str, columns: list[str] | None = None) -> DataFrame:
+    """A long grid as a matrix: one row per ``row`` value, one column per ``column`` value.
+
+    Pass ``columns`` when the column domain is known; otherwise Spark first
+    collects the distinct values (a bounded vocabulary such as phases or
+    zones). Missing cells are 0.
+    """
+    pivoted = grid.groupBy(row).pivot(column, columns).agg(F.first(value))
+    return pivoted.na.fill(0)
+
+
 def nice_step(lo: Column, hi: Column, maxbins: int) -> Column:
     """Smallest 1, 2 or 5 times a power of ten with ``(hi - lo) / step <= maxbins``; 1 when hi = lo."""
     span = hi - lo

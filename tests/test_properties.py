@@ -82,3 +82,16 @@ def test_dense_grid_refuses_an_oversized_column_domain(spark, t, monkeypatch):
     monkeypatch.setattr(aggregates, "MAX_GRID_COLUMNS", 2)
     with pytest.raises(Exception, match="grid column domain exceeds 2 values"):
         reports.phase_share_by_match(t.view).collect()
+
+
+def test_wide_grid_matches_the_long_grid(t):
+    from matchtags.operators.aggregates import to_wide
+
+    long = reports.phase_share_by_match(t.view)
+    wide = to_wide(long, "match_ref", "phase", "pct")
+    cells = {(r["match_ref"], r["phase"]): r["pct"] for r in long.collect()}
+    for r in wide.collect():
+        d = r.asDict()
+        match = d.pop("match_ref")
+        assert all(abs(v - cells[(match, phase)]) < 1e-12 for phase, v in d.items())
+    assert wide.count() == len({m for m, _ in cells})
