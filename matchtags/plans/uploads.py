@@ -220,9 +220,11 @@ def late_uploads(exports: DataFrame, matches: DataFrame, days: int = 30) -> Data
     joined = exports.select("export_id", "match_ref", "file_name", "uploaded_at").join(
         matches.select("match_ref", "kickoff_at"), "match_ref"
     )
-    lag = (F.unix_micros("uploaded_at") - F.unix_micros("kickoff_at")) / F.lit(86_400_000_000.0)
-    return joined.filter(F.col("uploaded_at") > F.col("kickoff_at") + F.make_interval(days=F.lit(days))).select(
-        "export_id", "match_ref", "file_name", lag.alias("lag_days")
+    # Elapsed time in microseconds, so a daylight-saving change in the session
+    # time zone cannot move the cut.
+    elapsed = F.unix_micros("uploaded_at") - F.unix_micros("kickoff_at")
+    return joined.filter(elapsed > F.lit(days * 86_400_000_000)).select(
+        "export_id", "match_ref", "file_name", (elapsed / F.lit(86_400_000_000.0)).alias("lag_days")
     )
 
 
