@@ -37,7 +37,7 @@ def spark_rows(df):
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def same_rows(spark_result, duck_result, digits: int = 6) -> tuple[bool, str]:
+def same_rows(spark_result, duck_result, digits: int = 9) -> tuple[bool, str]:
     s_names, s_rows = spark_result
     d_names, d_rows = duck_result
     if list(s_names) != list(d_names):
