@@ -1,15 +1,20 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the vertex itself and each round takes the smallest label
-among a vertex and its neighbours, then follows its label's own label
-(pointer jumping), until no label changes; the final label
-of every vertex is the smallest vertex of its component. Each round's labels
-are checkpointed to the session's shared checkpoint folder, so the lineage
-stays one round long and a lost executor recomputes at most one round.
+Edges are rewritten in rounds until every component is a star around its
+smallest vertex. A round has two halves: each vertex first links its larger
+neighbours to the smallest vertex it knows, then its smaller neighbours and
+itself to that vertex. The number of rounds grows with the logarithm of a
+component's size, not with its longest path, and the edge count never grows.
+Each round's edges are checkpointed to the session's shared checkpoint folder,
+so the lineage stays one round long and a lost executor recomputes at most one
+round. The smallest neighbour is a partially aggregated minimum, and the joins
+on a vertex with many neighbours are ones that adaptive execution can split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,41 +36,48 @@ def star_edges(groups: DataFrame, members: str) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _relink(edges: DataFrame, larger: bool) -> DataFrame:
+    """One half round over ``(src, dst)`` with ``src > dst``: the larger or the smaller neighbours move."""
+    flipped = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    around = edges.unionByName(flipped) if larger else edges
+    nearest = around.groupBy("src").agg(F.min("dst").alias("_low"))
+    nearest = nearest.select("src", F.least("src", "_low").alias("_low"))
+    if larger:
+        moved = flipped.join(nearest, "src").select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+    else:
+        moved = edges.join(nearest, "src").select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+        moved = moved.unionByName(nearest.select("src", F.col("_low").alias("dst")))
+    return moved.filter(F.col("src") != F.col("dst")).distinct()
+
+
+def star_rounds(edges: DataFrame) -> Iterator[DataFrame]:
+    """The checkpointed edges after each round; the last are stars ``(src, dst)`` around ``dst``."""
+    shared_root(edges.sparkSession)
+    pairs = edges.filter(F.col("src") != F.col("dst"))
+    pairs = pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    digest = [F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))]
+    before = None
+    while True:
+        pairs = _relink(_relink(pairs, larger=True), larger=False).checkpoint()
+        yield pairs
+        after = pairs.agg(*digest).first()
+        if after == before:
+            return
+        before = after
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(vertex, component)``: the smallest vertex reachable from each vertex.
 
     ``vertices`` has a column ``vertex``; ``edges`` has ``src`` and ``dst``
-    (either direction). Raises if labels still change after ``max_rounds``.
+    (either direction). Runs until no edge changes, however long the chains.
     """
-    spark = vertices.sparkSession
-    shared_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("vertex").distinct().withColumn("component", F.col("vertex")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "vertex", "left").select(
-            "vertex",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_changed"),
-        )
-        # Pointer jumping: a vertex adopts its label's own label, which halves
-        # the remaining distance to the component's smallest vertex.
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("vertex").alias("_via"), F.col("component").alias("_jump")).alias("b"),
-            F.col("a.component") == F.col("b._via"),
-            "left",
-        )
-        updated = jumped.select(
-            "vertex",
-            F.least("component", F.coalesce("_jump", "component")).alias("component"),
-            (F.col("_changed") | F.coalesce(F.col("_jump") < F.col("component"), F.lit(False))).alias("_changed"),
-        ).checkpoint()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    stars = None
+    for stars in star_rounds(edges):
+        pass
+    return (
+        vertices.select("vertex")
+        .distinct()
+        .join(stars.select(F.col("src").alias("vertex"), F.col("dst").alias("_root")), "vertex", "left")
+        .select("vertex", F.coalesce("_root", "vertex").alias("component"))
+    )

@@ -16,11 +16,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="matchtags-tests-"),
+    }
     session = build_session("local[*]", "matchtags-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="matchtags-tests-"))
     yield session
 
 
