@@ -56,16 +56,17 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _longs(values: list[int]) -> Column:
-    """A constant array column; written as one text literal, which plans faster than thousands of numbers."""
-    return F.split(F.lit(",".join(str(_signed(v)) for v in values)), ",").cast("array<long>")
-
-
 def _flips(bits: list[int], most: int) -> list[int]:
     """Masks that flip up to ``most`` of the given bits."""
     return [sum(1 << b for b in chosen) for k in range(most + 1) for chosen in combinations(bits, k)]
 
 
+def _around(centre: Column, flips: list[int]) -> Column:
+    """Array of the variants of ``centre``. One text literal plans faster than thousands of numbers."""
+    masks = F.split(F.lit(",".join(str(_signed(m)) for m in flips)), ",").cast("array<long>")
+    return F.transform(masks, lambda mask: centre.bitwiseXOR(mask))
+
+
 def _collisions(prints: DataFrame, variants: Column) -> DataFrame:
     """Each fingerprint with the smallest one that shares a variant with it, where another does."""
     shared = Window.partitionBy("_variant")
@@ -89,7 +90,7 @@ def _crowded(prints: DataFrame, distance: int) -> DataFrame:
     for left_out in blocks:
         kept = [b for b in range(64) if b not in left_out]
         centre = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in kept))))
-        balls.append(F.transform(_longs(_flips(kept, -(-near // 2))), lambda m, c=centre: c.bitwiseXOR(m)))
+        balls.append(_around(centre, _flips(kept, -(-near // 2))))
     return _collisions(prints, F.concat(*balls)).select("fp").distinct()
 
 
@@ -105,9 +106,8 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     """
     if distance % 2:
         raise ValueError("the distance must be even")
-    ball = _longs(_flips(list(range(64)), distance // 2))
-    variants = F.transform(ball, lambda m: F.col("fp").bitwiseXOR(m))
-    met = _collisions(_crowded(prints, distance), variants)
+    ball = _around(F.col("fp"), _flips(list(range(64)), distance // 2))
+    met = _collisions(_crowded(prints, distance), ball)
     return met.filter(F.col("fp") != F.col("low")).select(F.col("fp").alias("src"), F.col("low").alias("dst")).distinct()
 
 
