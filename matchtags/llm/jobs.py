@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchtags.jobs import table_path
+from matchtags.llm.decontaminate import benchmark_matches
+from matchtags.llm.html_text import extract_main_text
 from matchtags.llm.line_dedup import drop_common_lines
 from matchtags.llm.mixing import mix_sources
 from matchtags.llm.simhash import near_duplicate_groups
+from matchtags.llm.toxicity import held_out, train_toxicity
+from matchtags.llm.warc import read_archives, resolve_revisits, write_archives
+from matchtags.session import fresh_path
+
+TOXIC_SCORE = 0.3
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +43,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     mixed = mix_sources(documents, weights=[5, 2, 1], share=1.5, max_epochs=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record in new WARC archives that hold each payload once."""
+    path = fresh_path(spark, "archives")
+    write_archives(resolve_revisits(spark.read.parquet(table_path(data_dir, "pages"))), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    texts = pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of the held-out quarter."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    model = train_toxicity(documents, labels.filter(~held_out(F.col("doc_id"))))
+    return model.score(documents.select("doc_id", "text")).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold four fifths or more of a benchmark item."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return benchmark_matches(documents, benchmark, seed_words=5, similarity=0.8)
