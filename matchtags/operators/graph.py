@@ -54,7 +54,7 @@ def star_rounds(edges: DataFrame) -> Iterator[DataFrame]:
     """The checkpointed edges after each round; the last are stars ``(src, dst)`` around ``dst``."""
     shared_root(edges.sparkSession)
     pairs = edges.filter(F.col("src") != F.col("dst"))
-    pairs = pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    pairs = pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     digest = [F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))]
     before = None
     while True:
