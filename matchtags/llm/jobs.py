@@ -8,7 +8,7 @@ texts are returned as SHA-256 digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchtags.jobs import table_path
@@ -16,7 +16,9 @@ from matchtags.llm.decontaminate import benchmark_matches
 from matchtags.llm.html_text import extract_main_text
 from matchtags.llm.line_dedup import drop_common_lines
 from matchtags.llm.mixing import mix_sources
+from matchtags.llm.secret_scan import BASE_RULES, document_secrets, scan_unseen, spans_text
 from matchtags.llm.simhash import near_duplicate_groups
+from matchtags.llm.tables import materialise
 from matchtags.llm.toxicity import held_out, train_toxicity
 from matchtags.llm.warc import read_archives, resolve_revisits, write_archives
 from matchtags.session import fresh_path
@@ -77,3 +79,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(table_path(data_dir, "documents"))
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     return benchmark_matches(documents, benchmark, seed_words=5, similarity=0.8)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by way of a new scan ledger."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    ledger = materialise(scan_unseen(documents), "scan-ledger")
+    found = document_secrets(documents, ledger)
+    base = F.filter("found", lambda s: s["rank"] < len(BASE_RULES))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(rule.kind) for rule in BASE_RULES],
+        F.sha2(spans_text(base), 256).alias("base_sha256"),
+        spans_text(F.col("found")).alias("spans"),
+    )
