@@ -16,6 +16,7 @@ from matchtags.llm.decontaminate import benchmark_matches
 from matchtags.llm.html_text import extract_main_text
 from matchtags.llm.line_dedup import drop_common_lines
 from matchtags.llm.mixing import mix_sources
+from matchtags.llm.paragraph_sketch import version_likeness
 from matchtags.llm.secret_scan import BASE_RULES, document_secrets, scan_unseen, spans_text
 from matchtags.llm.simhash import near_duplicate_groups
 from matchtags.llm.tables import materialise
@@ -97,3 +98,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spans_text(base), 256).alias("base_sha256"),
         spans_text(F.col("found")).alias("spans"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraph fingerprint of every document, compared with an edited version and the next document."""
+    return version_likeness(spark.read.parquet(table_path(data_dir, "documents")))
