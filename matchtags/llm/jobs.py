@@ -19,6 +19,7 @@ from matchtags.llm.mixing import mix_sources
 from matchtags.llm.paragraph_sketch import version_likeness
 from matchtags.llm.secret_scan import BASE_RULES, document_secrets, scan_unseen, spans_text
 from matchtags.llm.simhash import near_duplicate_groups
+from matchtags.llm.suffix_index import remove_repeats
 from matchtags.llm.tables import materialise
 from matchtags.llm.toxicity import held_out, train_toxicity
 from matchtags.llm.warc import read_archives, resolve_revisits, write_archives
@@ -103,3 +104,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraph fingerprint of every document, compared with an edited version and the next document."""
     return version_likeness(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that occur elsewhere."""
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    return remove_repeats(documents, length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchtags.llm.tables import document_identity
 from matchtags.session import shared_root
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -33,12 +34,6 @@ def line_keys(text: str | None) -> list[bytes]:
     return [line.strip(WHITE_SPACE).lower() for line in (text or "").encode().split(b"\n")]
 
 
-def _identity() -> dict:
-    """Two hashes that name a document by id and whole text; exact repeats of a row are one document."""
-    text = F.coalesce("text", F.lit(""))
-    return {"_doc1": F.xxhash64("doc_id", text), "_doc2": F.xxhash64(text, "doc_id")}
-
-
 def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +57,7 @@ def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
                 names=LINE_COLUMNS,
             )
 
-    return documents.select(*[c.alias(n) for n, c in _identity().items()], "text").mapInArrow(emit, LINE_SCHEMA)
+    return documents.select(*[c.alias(n) for n, c in document_identity().items()], "text").mapInArrow(emit, LINE_SCHEMA)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -190,7 +185,7 @@ def drop_common_lines(
         return pd.DataFrame(out, columns=["text", "dropped"])
 
     text = F.coalesce("text", F.lit(""))
-    rows = documents.withColumns(_identity()).join(bitmaps, ["_doc1", "_doc2"], "left")
+    rows = documents.withColumns(document_identity()).join(bitmaps, ["_doc1", "_doc2"], "left")
     return (
         rows.withColumn("_kept", kept(text, F.col("keep_bitmap")))
         .withColumns(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchtags.session import fresh_path
 
@@ -16,3 +17,9 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def document_identity() -> dict:
+    """Two hashes, ``_doc1`` and ``_doc2``, that name a row by its id and whole text."""
+    text = F.coalesce("text", F.lit(""))
+    return {"_doc1": F.xxhash64("doc_id", text), "_doc2": F.xxhash64(text, "doc_id")}
