@@ -17,10 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchtags.llm.tables import materialise
+from matchtags.llm.tables import hash_filter, materialise, maybe_in
 
 WORD = re.compile(r"\w+")
-FILTER_BITS = 1 << 25
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -90,23 +89,11 @@ def _item_grams(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(emit, schema)
 
 
-def _filter_words(grams: DataFrame) -> np.ndarray:
-    """A Bloom filter of all item n-grams: 4 MB, whatever the size of the benchmark."""
-    bits = grams.select(F.explode(F.array(F.col("gram"), F.shiftright("gram", 32))).alias("_h"))
-    bits = bits.select(F.col("_h").bitwiseAND(FILTER_BITS - 1).alias("_bit"))
-    one = F.expr("shiftleft(1L, cast(_bit & 63 as int))")
-    words = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    for row in bits.groupBy(F.shiftright("_bit", 6).alias("_word")).agg(F.bit_or(one).alias("_set")).toLocalIterator():
-        words[row[0]] = row[1]
-    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
-
-
 def _passages(documents: DataFrame, seen: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
     """Stretches of documents around possible seeds, ``reach`` words to each side, with the seeds' places."""
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(seen))
+    shared = documents.sparkSession.sparkContext.broadcast(seen)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             known, rows = WordHashes(), []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
@@ -114,8 +101,7 @@ def _passages(documents: DataFrame, seen: np.ndarray, sizes: list[int], reach: i
                 places, found = [], []
                 for size in sizes:
                     grams = gram_hashes(words, size)
-                    maybe = present[grams & (FILTER_BITS - 1)]
-                    maybe[maybe] = present[grams[maybe] >> 32 & (FILTER_BITS - 1)]
+                    maybe = maybe_in(shared.value, grams)
                     places.append(np.flatnonzero(maybe))
                     found.append(grams[maybe])
                 at, grams = np.concatenate(places), np.concatenate(found)
@@ -152,7 +138,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     if not sizes:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double")
     found = materialise(
-        _passages(documents, _filter_words(grams), sizes, reach).withColumn("passage", F.xxhash64("doc_id", "start", "words")),
+        _passages(documents, hash_filter(grams.select("gram")), sizes, reach).withColumn("passage", F.xxhash64("doc_id", "start", "words")),
         "seeded-passages",
     )
     seeds = found.select("passage", F.explode(F.arrays_zip("grams", "places")).alias("_s"))

@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchtags.llm.tables import document_identity, materialise
+from matchtags.llm.tables import document_identity, hash_filter, materialise, maybe_in_column
 
 ENTRY_SCHEMA = "key long, stretch long, _doc1 long, _doc2 long, low int, high int"
+LEVEL_SCHEMA = ENTRY_SCHEMA + ", alone boolean"
 MULTIPLIER = 0x9E3779B97F4A7C15
 LOW_HALF = np.uint64(0xFFFFFFFF)
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -108,19 +109,30 @@ def suffix_entries(documents: DataFrame, length: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Level:
-    """A sorted run of entries; ``rank`` counts the merges behind it."""
+    """A sorted run of entries; ``rank`` counts the merges behind it.
+
+    ``alone`` marks entries that have no equal key in this level. Where a task
+    sees only one side of an entry, the entry is left unmarked.
+    """
 
     rank: int
     entries: DataFrame
 
 
+def _mark_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        key = batch.column(0).to_numpy()
+        differs = np.concatenate(([False], key[1:] != key[:-1], [False]))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(differs[1:] & differs[:-1])], names=[*batch.schema.names[:6], "alone"])
+
+
 def add_batch(levels: list[Level], documents: DataFrame, length: int) -> list[Level]:
     """The levels with a batch of new documents added; levels of equal rank merge."""
     new = Level(0, suffix_entries(documents, length))
-    levels = list(levels)
+    levels, columns = list(levels), new.entries.columns
     while levels and levels[-1].rank == new.rank:
-        new = Level(new.rank + 1, levels.pop().entries.unionByName(new.entries))
-    ordered = new.entries.repartitionByRange("key", "stretch").sortWithinPartitions("key", "stretch")
+        new = Level(new.rank + 1, levels.pop().entries.select(columns).unionByName(new.entries))
+    ordered = new.entries.repartitionByRange(*columns[:4]).sortWithinPartitions("key", "stretch").mapInArrow(_mark_alone, LEVEL_SCHEMA)
     return [*levels, Level(new.rank, materialise(ordered, "suffix-level"))]
 
 
@@ -130,6 +142,8 @@ def repeated_strings(levels: list[Level], documents: DataFrame, length: int) ->
     ``documents`` holds the texts of all batches.
     """
     entries = reduce(DataFrame.unionByName, [level.entries for level in levels])
+    if len(levels) == 1:
+        entries = entries.filter("not alone")
     one = F.min(F.struct("_doc1", "_doc2", "low", "high")).alias("one")
     stretches = entries.groupBy("key", "stretch").agg(F.count("*").alias("n"), one)
     keys = stretches.groupBy("key").agg(F.sum("n").alias("_n"), F.count("*").alias("variants")).filter("_n > 1")
@@ -159,7 +173,9 @@ def repeated_strings(levels: list[Level], documents: DataFrame, length: int) ->
                     names=["key", "string", "_doc1", "_doc2", "low", "open"],
                 )
 
-    texts = documents.select(*[c.alias(n) for n, c in document_identity().items()], "text").join(edges, ["_doc1", "_doc2"])
+    texts = documents.select(*[c.alias(n) for n, c in document_identity().items()], "text")
+    has_edges = maybe_in_column(documents.sparkSession, hash_filter(edges.select("_doc1")), F.col("_doc1"))
+    texts = texts.filter(has_edges).join(edges, ["_doc1", "_doc2"])
     texts = texts.dropDuplicates(["_doc1", "_doc2"]).select("_doc1", "_doc2", "text", "edges")
     strings = materialise(
         texts.mapInArrow(emit, "key long, string long, _doc1 long, _doc2 long, low int, open boolean"), "edge-strings"
@@ -181,25 +197,29 @@ def remove_repeats(documents: DataFrame, length: int, levels: list[Level] | None
     levels = levels or add_batch([], documents, length)
     spans = repeated_strings(levels, documents, length)
     spans = spans.groupBy("_doc1", "_doc2").agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
+    spans = materialise(spans, "repeated-strings")
 
     @F.pandas_udf("kept binary, spans long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
         for text, spans in zip(texts, found, strict=True):
             raw = text.encode()
-            if spans is None:
-                out.append((raw, 0))
-                continue
             edges = np.zeros(len(raw) + 1, dtype=np.int64)
             np.add.at(edges, [s["low"] for s in spans], 1)
             np.add.at(edges, [s["high"] + length for s in spans], -1)
             gone = np.cumsum(edges[:-1]) > 0
-            runs = int(gone[0]) + np.count_nonzero(gone[1:] & ~gone[:-1])
+            runs = int(gone[:1].sum()) + np.count_nonzero(gone[1:] & ~gone[:-1])
             out.append((np.frombuffer(raw, dtype=np.uint8)[~gone].tobytes(), runs))
         return pd.DataFrame(out, columns=["kept", "spans"])
 
     text = F.coalesce("text", F.lit(""))
-    rows = documents.withColumns(document_identity()).join(spans, ["_doc1", "_doc2"], "left").withColumn("_cut", cut(text, F.col("_spans")))
+    rows = documents.withColumns(document_identity())
+    has_spans = maybe_in_column(documents.sparkSession, hash_filter(spans.select("_doc1")), F.col("_doc1"))
+    whole = F.struct(F.encode(text, "UTF-8").alias("kept"), F.lit(0).cast("long").alias("spans"))
+    untouched = rows.filter(~has_spans).withColumn("_cut", whole)
+    found = rows.filter(has_spans).join(spans, ["_doc1", "_doc2"], "left")
+    found = found.withColumn("_spans", F.coalesce("_spans", F.array().cast(spans.schema["_spans"].dataType)))
+    found = found.withColumn("_cut", cut(text, F.col("_spans"))).drop("_spans")
     added = {"n_bytes": F.octet_length(text).cast("long"), "kept": F.col("_cut.kept"), "n_spans": F.col("_cut.spans")}
-    rows = rows.withColumns(added).withColumn("n_removed", F.col("n_bytes") - F.octet_length("kept"))
-    return rows.drop("_doc1", "_doc2", "_spans", "_cut")
+    rows = untouched.unionByName(found).withColumns(added)
+    return rows.withColumn("n_removed", F.col("n_bytes") - F.octet_length("kept")).drop("_doc1", "_doc2", "_cut")
