@@ -181,7 +181,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most_labelled: int =
         labelled.filter("half = 1").withColumn("_values", feature_column(F.col("text"), first))
     )
     features = features.select((F.col("part") >= 6).alias("calibrates"), F.col("toxic").cast("double").alias("label"), "_values")
-    features = materialise(features, "toxicity-features").withColumn("_features", array_to_vector("_values")).repartition(4)
+    # The trees sample rows by position: one order for the bounded sample makes reruns agree.
+    features = materialise(features, "toxicity-features").coalesce(1).sortWithinPartitions("_values", "label", "calibrates")
+    features = features.withColumn("_features", array_to_vector("_values"))
     counts = {(r.calibrates, r.label): r["count"] for r in features.groupBy("calibrates", "label").count().collect()}
     rate = sum(n for (_, label), n in counts.items() if label) / max(1, sum(counts.values()))
     if any((part, label) not in counts for part in (False, True) for label in (0.0, 1.0)):
