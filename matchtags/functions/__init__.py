@@ -1,45 +1 @@
 """Column functions: cleaning, parsing and display formatting."""
-
-from matchtags.functions.format import (
-    count_with_percent,
-    percent,
-    percent_text,
-    ratio,
-    seconds_text,
-    whole_number,
-)
-from matchtags.functions.text import (
-    NULL_WORDS,
-    WHITESPACE,
-    is_bad_number,
-    is_unknown_polarity,
-    lenient_number,
-    match_label,
-    null_rule,
-    player_name,
-    player_number,
-    polarity,
-    split_literal,
-    strip,
-)
-
-__all__ = [
-    "NULL_WORDS",
-    "WHITESPACE",
-    "count_with_percent",
-    "is_bad_number",
-    "is_unknown_polarity",
-    "lenient_number",
-    "match_label",
-    "null_rule",
-    "percent",
-    "percent_text",
-    "player_name",
-    "player_number",
-    "polarity",
-    "ratio",
-    "seconds_text",
-    "split_literal",
-    "strip",
-    "whole_number",
-]

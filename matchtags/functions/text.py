@@ -39,10 +39,8 @@ GOOD_WORDS = ("good", "bom")
 # Polarity spellings a tagger may legitimately use; others are unknown.
 KNOWN_POLARITY_WORDS = ("good", "bad", "bom", "mau")
 
-# A player token: optional '#', shirt number, whitespace, then the name.
-PLAYER_PATTERN = "(?s)^#?([0-9]+)[" + WHITESPACE_CLASS + "]+(.*)$"
-
-# The same rule as one pattern that always matches: group 1 is the shirt
+# A player token: optional '#', shirt number, whitespace, then the name, as one
+# pattern that always matches: group 1 is the shirt
 # number (empty when the token has no number prefix), group 2 the name part.
 PLAYER_SPLIT = "(?s)^(?:#?([0-9]+)[" + WHITESPACE_CLASS + "]+)?(.*)$"
 

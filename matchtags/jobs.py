@@ -414,7 +414,9 @@ def approx_category_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _export_streams(spark: SparkSession, data_dir: str):
-    return live.current_streams(spark, data_dir, "moments.parquet", data_dir, "legacy_moments.parquet")
+    # A stream's source is a folder or a pattern; braces around the name match one file and a folder of parts alike.
+    current, legacy = (f"{data_dir.rstrip('/')}/{{{name}.parquet}}" for name in ("moments", "legacy_moments"))
+    return live.current_streams(spark, current, None, legacy, None)
 
 
 def _run_to_end(query) -> None:
@@ -423,45 +425,50 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def ingest_exports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every export row to the loaded table as uploads arrive, once each across restarts."""
-    base = fresh_path(spark, "loaded_stream")
+def ingest_exports_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Append every export row to the loaded table as uploads arrive, once each across restarts.
+
+    ``job_dir`` holds the table and the stream's progress: a later call with the
+    same folder resumes and reads only new files. Without it, each call starts anew.
+    The other streaming jobs take it too.
+    """
+    base = job_dir or fresh_path(spark, "loaded_stream")
     current, legacy = _export_streams(spark, data_dir)
     _run_to_end(live.start_ingest(live.stream_loaded(current, legacy), f"{base}/table", f"{base}/checkpoint"))
     return spark.read.schema(LOADED_SCHEMA).parquet(f"{base}/table")
 
 
-def _running(spark: SparkSession, name: str, result: DataFrame, keys: list[str]) -> DataFrame:
-    base = fresh_path(spark, name)
+def _running(spark: SparkSession, name: str, result: DataFrame, keys: list[str], job_dir: str | None) -> DataFrame:
+    base = job_dir or fresh_path(spark, name)
     _run_to_end(live.start_running_table(result, f"{base}/table", f"{base}/checkpoint"))
     return live.current_result(spark, f"{base}/table", keys, result.schema)
 
 
-def live_match_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_match_polarity(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running good and bad counts per match while exports stream in."""
     current, legacy = _export_streams(spark, data_dir)
     result = live.running_match_polarity(live.stream_loaded(current, legacy))
-    return _running(spark, "live_match_polarity", result, ["jogo_label", "match_ref"])
+    return _running(spark, "live_match_polarity", result, ["jogo_label", "match_ref"], job_dir)
 
 
-def live_minute_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_minute_balance(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running good-minus-bad balance per minute while exports stream in."""
     current, legacy = _export_streams(spark, data_dir)
     result = live.running_minute_balance(live.stream_loaded(current, legacy))
-    return _running(spark, "live_minute_balance", result, ["minute"])
+    return _running(spark, "live_minute_balance", result, ["minute"], job_dir)
 
 
-def live_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_category_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running category mention counts per polarity while exports stream in."""
     current, legacy = _export_streams(spark, data_dir)
     result = live.running_category_counts(live.stream_loaded(current, legacy))
-    return _running(spark, "live_category_counts", result, ["polarity", "category"])
+    return _running(spark, "live_category_counts", result, ["polarity", "category"], job_dir)
 
 
-def tagging_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagging_activity_hourly(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Moments tagged per UTC hour, counted as the stream arrives, late uploads included."""
     current, _ = _export_streams(spark, data_dir)
-    return _running(spark, "tagging_activity_hourly", live.hourly_activity(current), ["window_start"])
+    return _running(spark, "tagging_activity_hourly", live.hourly_activity(current), ["window_start"], job_dir)
 
 
 # Models and the whole dashboard

@@ -14,10 +14,6 @@ from matchtags.functions.format import percent
 
 GOOD, BAD = "bom", "mau"
 
-# Largest column domain a dense grid accepts. The domain (phases, zones and
-# the like) is a tagging vocabulary; it is shipped to every task once.
-MAX_GRID_COLUMNS = 100_000
-
 
 def polarity_counts(df: DataFrame, keys: list[str], polarity: str = "polarity") -> DataFrame:
     """``bom``, ``mau`` and ``total`` per group; both columns exist even when a polarity never occurs.
@@ -82,17 +78,12 @@ def dense_grid(cells: DataFrame, row: str, column: str, measures: dict[str, Colu
     cell.
 
     The column domain is one sorted array computed once as a scalar
-    subquery and checked against ``MAX_GRID_COLUMNS``; each row key then
-    explodes it locally. No cross join is planned and the only shuffle after
+    subquery; each row key then explodes it locally, so the array is no longer
+    than one row key's own output. No cross join is planned and the only shuffle after
     the cell aggregation groups the already-aggregated cells by row.
     """
     values = [c for c in cells.columns if c not in (row, column)]
-    domain_array = F.array_sort(F.collect_set(column))
-    domain = cells.agg(
-        F.when(F.size(domain_array) <= MAX_GRID_COLUMNS, domain_array).otherwise(
-            F.raise_error(F.lit(f"grid column domain exceeds {MAX_GRID_COLUMNS} values")).cast("array<string>")
-        )
-    ).scalar()
+    domain = cells.agg(F.array_sort(F.collect_set(column))).scalar()
     per_row = cells.groupBy(row).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(column), F.struct(*values)))).alias("_cells"),
         F.sum("n").alias("_row_total"),

@@ -2,7 +2,8 @@
 
 A facet selection has three states: ``ALL`` keeps every row whose column is
 non-null, a list keeps rows equal to one of its items, and an empty list
-applies no filter at all (so nulls stay).
+applies no filter at all (so nulls stay). ``ALL`` inside a list wins over the
+other items.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ def facet_condition(column: str, selection=ALL) -> Column | None:
     values = [selection] if isinstance(selection, str) else list(selection)
     if not values:
         return None
+    if any(value is ALL for value in values):
+        return F.col(column).isNotNull()
     return F.col(column).isin(values)
 
 

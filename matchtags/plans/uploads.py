@@ -41,11 +41,15 @@ def _row_digest(raw: DataFrame) -> F.Column:
     Grouping by a 32-byte digest instead of every cell keeps the shuffle small
     when descriptions run to thousands of characters.
     """
-    cells = [
-        null_rule(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in raw.schema.fields
-        if f.name != "export_id"
-    ]
+
+    def cell(field: T.StructField) -> F.Column:
+        if isinstance(field.dataType, T.StringType):
+            return null_rule(field.name).alias(field.name)
+        if isinstance(field.dataType, T.TimestampType):  # JSON would cut it to milliseconds
+            return F.unix_micros(field.name).alias(field.name)
+        return F.col(field.name)
+
+    cells = [cell(f) for f in raw.schema.fields if f.name != "export_id"]
     return F.unhex(F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchtags.jobs import Inputs
-from matchtags.operators.graph import connected_components
+from matchtags.operators.graph import connected_components, star_rounds
 from matchtags.plans import approx, links, models
 
 
@@ -162,3 +162,12 @@ def test_upserting_uploads_in_batches_equals_one_snapshot(spark, sf0001):
         current = uploads.upsert_snapshot(current, arriving, known).checkpoint()
     expected = Counter(tuple(r) for r in uploads.latest_snapshot(t.loaded, t.exports).collect())
     assert Counter(tuple(r) for r in current.collect()) == expected
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # Each name links to the next smaller one, and the smallest hangs at the far end.
+    chain = [(i, i + 1) for i in range(1, 300)] + [(300, 0)]
+    edges = spark.createDataFrame(chain, "src long, dst long")
+    rounds = list(star_rounds(edges))
+    assert len(rounds) < 20
+    assert {(r.src, r.dst) for r in rounds[-1].collect()} == {(i, 0) for i in range(1, 301)}

@@ -26,13 +26,6 @@ def py_number(cell):
     return v if math.isfinite(v) else None
 
 
-def py_player(token):
-    m = re.fullmatch(r"#?([0-9]+)\s+(.*)", token, re.S)
-    if m:
-        return int(m.group(1)), m.group(2).strip()
-    return None, token
-
-
 # Made-up cells in the shapes exports hold: stoppage time, decimal commas,
 # units, ordinals, null words, padding of several whitespace kinds.
 CELLS = ["12", " 12 ", "45+2", "1,5", "12s", "x", "1º", "intervalo", "NaN", "nan", "", "NA", "-4", "6.5", "1e3", "1e999",
@@ -72,11 +65,22 @@ def test_strip_equals_python(spark, cell):
 
 
 def test_player_parse(spark):
-    tokens = ["#13 Ana Reis", "7 Bia Luz", "Ana Reis", "#9", "9-Rui Paz", "12  Eva", "# 4 X", "44  Ze  Ma",
-              "Sub 23 X", "#4 Ana Reis"]
+    expected = {
+        "#13 Ana Reis": (13, "Ana Reis"),
+        "7 Bia Luz": (7, "Bia Luz"),
+        "Ana Reis": (None, "Ana Reis"),
+        "#9": (None, "#9"),
+        "9-Rui Paz": (None, "9-Rui Paz"),
+        "12  Eva": (12, "Eva"),
+        "# 4 X": (None, "# 4 X"),
+        "44  Ze  Ma": (44, "Ze  Ma"),
+        "Sub 23 X": (None, "Sub 23 X"),
+        "#4 Ana Reis": (4, "Ana Reis"),
+    }
+    tokens = list(expected)
     nums = _one(spark, tokens, text.player_number)
     names = _one(spark, tokens, text.player_name)
-    assert list(zip(nums, names)) == [py_player(t) for t in tokens]
+    assert list(zip(nums, names)) == list(expected.values())
 
 
 def test_percent_text_and_cards(spark):

@@ -76,14 +76,6 @@ def test_frequency_orders_by_count_then_value(spark):
     assert [tuple(r) for r in frequency(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1), ("d", 1)]
 
 
-def test_dense_grid_refuses_an_oversized_column_domain(spark, t, monkeypatch):
-    from matchtags.operators import aggregates
-
-    monkeypatch.setattr(aggregates, "MAX_GRID_COLUMNS", 2)
-    with pytest.raises(Exception, match="grid column domain exceeds 2 values"):
-        reports.phase_share_by_match(t.view).collect()
-
-
 def test_wide_grid_matches_the_long_grid(t):
     from matchtags.operators.aggregates import to_wide
 

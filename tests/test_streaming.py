@@ -112,3 +112,20 @@ def test_category_and_hourly_counts_across_restarts(spark, sf0001):
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("polarity") == "bom").alias("n_bom"))
     )
     assert _rows(got_hours.select("window_start", "n_rows", "n_bom")) == _rows(expected_hours)
+
+
+def test_jobs_read_folders_of_parts_and_resume(spark, odd, tmp_path):
+    from matchtags import jobs
+
+    tables = {name: spark.read.parquet(f"{odd}/{name}.parquet") for name in ("moments", "legacy_moments")}
+    for half in (0, 1):
+        for name, table in tables.items():
+            part = table.filter(f"export_id % 2 = {half}").repartition(2)
+            part.write.mode("append").parquet(f"{tmp_path}/data/{name}.parquet")
+        loaded = jobs.ingest_exports_stream(spark, f"{tmp_path}/data", f"{tmp_path}/loaded")
+        balance = jobs.live_minute_balance(spark, f"{tmp_path}/data", f"{tmp_path}/balance")
+    assert loaded.count() == jobs.ingest_exports(spark, odd).count()
+    columns = sorted(balance.columns)
+    assert sorted(map(tuple, balance.select(columns).collect())) == sorted(
+        map(tuple, jobs.minute_balance(spark, odd).select(columns).collect())
+    )
