@@ -71,7 +71,8 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: tu
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     copies = texts.groupBy("blob").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
     copies = materialise(copies.select("blob", "_first"), "repeated-contents")
-    once = texts.join(copies, "blob", "left").filter(F.col("_first").isNull() | (F.col("doc_id") == F.col("_first")))
+    # Always a sorted join: whether the copies fit a broadcast must not decide how the job grows.
+    once = texts.join(copies.hint("merge"), "blob", "left").filter(F.col("_first").isNull() | (F.col("doc_id") == F.col("_first")))
     names = F.array(*[F.lit(r.name) for r in rules])
     if ledger is None:
         once = once.withColumn("_due", names)
