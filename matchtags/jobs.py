@@ -13,10 +13,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchtags.functions.text import is_unknown_polarity
 from matchtags.operators.filters import ALL, drop_null, filter_moments
-from matchtags.plans import approx, dashboard, links, models, profiles, reports, uploads, views
+from matchtags.plans import approx, dashboard, links, models, profiles, reports, snapshot, spellings, uploads, views
 from matchtags.session import fresh_path
-from matchtags.sources.exports import load_moments, read_current_exports, read_legacy_exports
+from matchtags.sources.exports import load_moments, normalise, read_current_exports, read_legacy_exports, union_by_name
 from matchtags.sources.schemas import LOADED_SCHEMA
 from matchtags.streaming import live
 
@@ -477,7 +478,10 @@ def tagging_activity_hourly(spark: SparkSession, data_dir: str, job_dir: str | N
 def polarity_from_tags_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every default-view moment with the polarity a model predicts from its tags, and a flag
     when the recorded polarity is unlikely under the model."""
-    return models.polarity_from_tags(Inputs(spark, data_dir).view)
+    t = Inputs(spark, data_dir)
+    known = (~is_unknown_polarity("polarity")).alias("polarity_known")
+    frames = [normalise(raw.select("*", known), True, ("polarity_known",)) for raw in (t.current_raw, t.legacy_raw)]
+    return models.polarity_from_tags(views.default_view(union_by_name(frames)))
 
 
 def match_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -510,4 +514,44 @@ def tagging_delay_by_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_polarity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's share of good moments per match and phase against the other groups'."""
-    return profiles.group_polarity_agreement(Inputs(spark, data_dir).view)
+    t = Inputs(spark, data_dir)
+    return snapshot.group_polarity_agreement(t.loaded, t.exports)
+
+
+def consensus_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed timeline per match, each group with one vote."""
+    t = Inputs(spark, data_dir)
+    return snapshot.consensus_timeline(t.loaded, t.exports)
+
+
+def phase_form_trend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Share of good moments per phase and match, and its mean over the latest ``n`` matches."""
+    t = Inputs(spark, data_dir)
+    return snapshot.phase_form_trend(t.loaded, t.exports, t.matches, n)
+
+
+def reconciled_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the current snapshot, corrected from the upload log and the match register."""
+    t = Inputs(spark, data_dir)
+    return write_table(snapshot.reconciled_moments(t.loaded, t.exports, t.matches), fresh_path(spark, "reconciled_moments"))
+
+
+def revision_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clips whose polarity or tags a corrected re-export changed."""
+    t = Inputs(spark, data_dir)
+    return uploads.revision_tag_changes(t.exports, spark.read.parquet(t.path("clip_log")))
+
+
+def harmonise_tags(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the loaded moments with one spelling per tag, to ``out`` if given; returns the spellings."""
+    loaded = Inputs(spark, data_dir).loaded
+    cells = spellings.cell_counts(loaded)
+    table = spellings.canonical_spellings(cells)
+    write_table(spellings.harmonised(loaded, cells, table), out or fresh_path(spark, "harmonised_moments"))
+    return table
+
+
+def snapshot_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every report over the current snapshot in ``out_dir``; returns each report's size and sum."""
+    t = Inputs(spark, data_dir)
+    return dashboard.publish(spark, uploads.latest_snapshot(t.loaded, t.exports), out_dir or fresh_path(spark, "snapshot_dashboard"))

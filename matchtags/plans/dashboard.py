@@ -8,13 +8,46 @@ reports run, and each report's lineage starts at a stored table.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchtags.operators.filters import ALL, filter_moments
 from matchtags.plans import profiles, reports, views
 
 
+SNAPSHOT_REPORTS = (
+    "filter_options",
+    "kpi_summary",
+    "match_polarity",
+    "match_polarity_long",
+    "analyst_match_summary",
+    "minute_histogram",
+    "match_timeline",
+    "minute_intensity",
+    "phase_volume",
+    "phase_share_by_match",
+    "top_categories_by_polarity",
+    "top_categories_by_match",
+    "player_leaderboard",
+    "player_mentions_long",
+    "top_players_by_match",
+    "player_summary",
+    "player_by_phase",
+    "player_by_match",
+    "zone_phase_counts",
+    "zone_share_by_match",
+    "top_qualifiers_by_polarity",
+    "phase_success_by_match",
+    "minute_balance",
+    "category_coverage",
+    "moment_explorer",
+)
+
+
 def _report_plans(loaded: DataFrame, view: DataFrame, cats: DataFrame, quals: DataFrame, players: DataFrame, player: str | None):
     kpi = reports.kpi_summary(view, players)
     summary = reports.player_summary(players, player)
@@ -59,8 +92,8 @@ def _report_plans(loaded: DataFrame, view: DataFrame, cats: DataFrame, quals: Da
 
 
 def refresh(spark: SparkSession, loaded: DataFrame, out_dir: str, analysts=ALL, labels=ALL, phases=ALL, polarities=ALL,
-            player: str | None = None) -> DataFrame:
-    """Write the filtered moments, mention tables and every report under ``out_dir``.
+            player: str | None = None, names: tuple[str, ...] | None = None) -> DataFrame:
+    """Write the filtered moments, mention tables and every report (or those in ``names``) under ``out_dir``.
 
     Fails rather than replace a table that already exists there.
 
@@ -81,8 +114,40 @@ def refresh(spark: SparkSession, loaded: DataFrame, out_dir: str, analysts=ALL,
     quals = store("qualifier_mentions", views.qualifier_mentions(view))
     players = store("player_mentions", views.player_mentions(view))
     for name, plan in _report_plans(loaded, view, cats, quals, players, player).items():
-        store(f"reports/{name}", plan)
+        if names is None or name in names:
+            store(f"reports/{name}", plan)
     schema = T.StructType(
         [T.StructField("table", T.StringType()), T.StructField("path", T.StringType()), T.StructField("n_rows", T.LongType())]
     )
     return spark.createDataFrame(written, schema)
+
+
+def publish(spark: SparkSession, loaded: DataFrame, out_dir: str, names: tuple[str, ...] = SNAPSHOT_REPORTS) -> DataFrame:
+    """Write the reports in ``names`` as a new edition in ``out_dir``, which replaces the last one for its readers.
+
+    An edition is listed in the table ``editions`` only once all of its reports
+    are written, so ``read_report`` never sees half of one. Earlier editions
+    stay on disk. Returns one row per report: ``n_rows``, and ``value_sum``, the
+    sum of all its bigint and double cells.
+    """
+    edition = uuid.uuid4().hex
+    refresh(spark, loaded, f"{out_dir}/{edition}", names=names)
+    spark.range(1).select(F.lit(edition).alias("edition"), F.current_timestamp().alias("published_at")).write.mode("append").parquet(
+        f"{out_dir}/editions"
+    )
+
+    def totals(name: str) -> DataFrame:
+        report = read_report(spark, out_dir, name, edition)
+        numbers = [F.coalesce(F.sum(F.col(c).cast("double")), F.lit(0.0)) for c, kind in report.dtypes if kind in ("bigint", "double")]
+        return report.agg(F.count(F.lit(1)).alias("n_rows"), reduce(lambda a, b: a + b, numbers, F.lit(0.0)).alias("value_sum")).select(
+            F.lit(name).alias("report"), "n_rows", "value_sum"
+        )
+
+    return reduce(DataFrame.unionByName, [totals(name) for name in names])
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str, edition: str | None = None) -> DataFrame:
+    """A published report, from the latest edition unless another is named."""
+    if edition is None:
+        edition = spark.read.parquet(f"{out_dir}/editions").agg(F.max_by("edition", "published_at")).first()[0]
+    return spark.read.parquet(f"{out_dir}/{edition}/reports/{name}")

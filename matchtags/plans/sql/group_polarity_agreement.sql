@@ -1,8 +1,12 @@
--- Each group's share of good moments per (match, phase) against the other groups' share.
-, own AS (
-  SELECT match_ref, phase, analyst, count(*) AS n, count(*) FILTER (WHERE polarity = 'bom') AS bom
-  FROM default_view WHERE match_ref IS NOT NULL AND phase IS NOT NULL AND analyst IS NOT NULL
-  GROUP BY ALL
+-- Each group's share of good moments per (match, phase) against the other groups' share, current uploads only.
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY analyst, match_ref ORDER BY revision DESC, uploaded_at DESC, export_id DESC) AS r
+  FROM exports
+),
+own AS (
+  SELECT e.match_ref, l.phase, e.analyst, count(*) AS n, count(*) FILTER (WHERE l.polarity = 'bom') AS bom
+  FROM loaded l JOIN ranked e ON e.export_id = l.export_id AND e.r = 1
+  WHERE l.phase IS NOT NULL GROUP BY ALL
 ),
 tot AS (SELECT match_ref, phase, sum(n) AS n_all, sum(bom) AS bom_all, count(*) AS groups FROM own GROUP BY ALL)
 SELECT o.match_ref, o.phase, o.analyst, o.n,

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchtags.functions.text import is_bad_number, is_unknown_polarity, null_rule
+from matchtags.functions.text import is_bad_number, is_unknown_polarity, null_rule, polarity
 from matchtags.functions.format import percent
 from matchtags.operators.aggregates import BAD, GOOD
 from matchtags.operators.filters import drop_null
+from matchtags.plans.links import distinct_tokens
 from matchtags.sources.exports import normalise, union_by_name
 from matchtags.sources.schemas import LOADED_COLUMNS, PLAYER_COLUMNS, REQUIRED_COLUMNS
 
@@ -145,10 +146,15 @@ def quarantine(*raw_frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def current_uploads(exports: DataFrame) -> DataFrame:
+def current_upload_log(exports: DataFrame) -> DataFrame:
     """The current upload of each (group, match): largest revision, then latest upload, then id."""
     order = F.struct("revision", "uploaded_at", "export_id")
-    return exports.groupBy("analyst", "match_ref").agg(F.max_by("export_id", order).alias("export_id")).select("export_id")
+    return exports.groupBy("analyst", "match_ref").agg(F.max_by("export_id", order).alias("export_id"))
+
+
+def current_uploads(exports: DataFrame) -> DataFrame:
+    """The ids of all current uploads."""
+    return current_upload_log(exports).select("export_id")
 
 
 def latest_snapshot(loaded: DataFrame, exports: DataFrame) -> DataFrame:
@@ -206,6 +212,53 @@ def revision_changes(exports: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def revision_tag_changes(exports: DataFrame, clip_log: DataFrame) -> DataFrame:
+    """Clips whose polarity or tags a corrected re-export changed against the upload it replaced.
+
+    Every log entry is sent to the comparisons its upload takes part in, as the
+    state before or after; one aggregation then keeps the last entry of each
+    clip on both sides. Order, repeats and padding of tags are no change.
+    """
+    order = Window.partitionBy("analyst", "match_ref").orderBy("revision", "uploaded_at", "export_id")
+    revised = exports.withColumn("prev_export_id", F.lag("export_id").over(order)).filter(
+        "revision > 1 and prev_export_id is not null"
+    )
+    revised = revised.select("export_id", "prev_export_id", "analyst", "match_ref")
+    sides = F.array(
+        F.struct(F.col("prev_export_id").alias("upload"), F.lit(False).alias("after")),
+        F.struct(F.col("export_id").alias("upload"), F.lit(True).alias("after")),
+    )
+    entries = clip_log.select(
+        F.col("export_id").alias("upload"),
+        "clip_id",
+        "entry_id",
+        F.struct(polarity("polarity").alias("polarity"), *[_tags(c).alias(c) for c in ("categories", "qualifiers")]).alias("state"),
+    )
+    compared = entries.join(revised.select("*", F.inline(sides)), "upload")
+    clips = compared.groupBy(*revised.columns, "clip_id").agg(
+        F.max_by("state", F.when(~F.col("after"), F.col("entry_id"))).alias("old"),
+        F.max_by("state", F.when(F.col("after"), F.col("entry_id"))).alias("new"),
+    )
+    return clips.filter("old is not null and new is not null and old != new").select(
+        "export_id",
+        "prev_export_id",
+        "clip_id",
+        "analyst",
+        "match_ref",
+        F.col("old.polarity").alias("polarity_before"),
+        F.col("new.polarity").alias("polarity_after"),
+        F.array_except("new.categories", "old.categories").alias("categories_added"),
+        F.array_except("old.categories", "new.categories").alias("categories_removed"),
+        F.array_except("new.qualifiers", "old.qualifiers").alias("qualifiers_added"),
+        F.array_except("old.qualifiers", "new.qualifiers").alias("qualifiers_removed"),
+    )
+
+
+def _tags(cell: str) -> F.Column:
+    """The sorted distinct tags of a raw cell, empty for a missing one."""
+    return F.coalesce(distinct_tokens(null_rule(cell)), F.array().cast("array<string>"))
+
+
 def duplicate_uploads(exports: DataFrame) -> DataFrame:
     """File names uploaded more than once, with the first and last upload ids."""
     return (

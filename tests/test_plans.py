@@ -52,7 +52,7 @@ def _executed_plan(df) -> str:
         ("match_polarity", 1),
         ("phase_volume", 1),
         ("category_coverage", 1),
-        ("group_polarity_agreement", 1),
+        ("group_polarity_agreement", 3),
         ("filter_options", 2),
     ],
 )
