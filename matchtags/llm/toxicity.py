@@ -25,7 +25,7 @@ from matchtags.llm.tables import materialise
 
 WORD = re.compile(r"\w+")
 # A word written with digits or signs in place of letters.
-OBFUSCATED = re.compile(r"[^\W\d_]+[0-9@$!*#]+[^\W\d_]")
+OBFUSCATED = re.compile(r"[^\W\d_][0-9@$!*#]+[^\W\d_]")
 STEM_LENGTHS = (4, 5, 6)
 NEAR_WORDS = 5
 # Second-person pronouns in English, German, French and Spanish.
@@ -40,12 +40,23 @@ def lexicon_terms(word: str) -> set[str]:
     return {word} | {word[:n] + "*" for n in STEM_LENGTHS if len(word) > n}
 
 
-def text_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
+class WordTerms(dict):
+    """The terms of each word that are in ``lexicon``, each word looked up once."""
+
+    def __init__(self, lexicon: frozenset[str]) -> None:
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> set[str]:
+        self[word] = found = lexicon_terms(word) & self.lexicon
+        return found
+
+
+def text_features(text: str | None, terms: WordTerms) -> list[float]:
     """Lexicon count, density and closeness to the second person; capitals, punctuation, obfuscation, length."""
     text = text or ""
     words = WORD.findall(text.lower())
-    toxic: dict[str, bool] = {w: not lexicon.isdisjoint(lexicon_terms(w)) for w in set(words)}
-    hits = [i for i, w in enumerate(words) if toxic[w]]
+    hits = [i for i, w in enumerate(words) if terms[w]]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in hits)
     count, chars = max(1, len(words)), max(1, len(text))
     return [
@@ -67,7 +78,8 @@ def feature_column(text: Column, lexicon: frozenset[str]) -> Column:
     @F.pandas_udf("array<double>")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([text_features(t, lexicon) for t in texts], dtype=object)
+            terms = WordTerms(lexicon)
+            yield pd.Series([text_features(t, terms) for t in texts], dtype=object)
 
     return of_texts(text)
 
@@ -114,12 +126,12 @@ def learn_lexicons(labelled: DataFrame, least: float = 1.0, most_terms: int = 20
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = set()
+            rows, terms = set(), WordTerms(candidates)
             for text, toxic, half in zip(batch["text"], batch["toxic"], batch["half"], strict=True):
                 words = ["", *WORD.findall((text or "").lower()), ""]
-                found = {w: lexicon_terms(w) & candidates for w in set(words)}
                 for i in range(1, len(words) - 1):
-                    rows |= {(t, f"{words[i - 1]} {words[i + 1]}", half, toxic, 1 - toxic) for t in found[words[i]]}
+                    if found := terms[words[i]]:
+                        rows.update((t, f"{words[i - 1]} {words[i + 1]}", half, toxic, 1 - toxic) for t in found)
             yield pd.DataFrame(list(rows), columns=["term", "around", "half", "bad", "good"])
 
     places = labelled.mapInPandas(surroundings, "term string, around string, half int, bad long, good long").distinct()
