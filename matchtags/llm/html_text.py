@@ -23,6 +23,21 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var img wbr".split()
 )
+# Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header"
+    " hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements whose start ends an open one of the same list, and the elements that such an end does not reach beyond.
+CELLS, ROWS, ROW_GROUPS = {"td", "th"}, {"tr"}, {"thead", "tbody", "tfoot", "caption", "colgroup"}
+ENDS_OPEN = (
+    dict.fromkeys(ENDS_PARAGRAPH, ({"p"}, {"table", "caption", "td", "th", "button", "object", "template"}))
+    | dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, {"table"}))
+    | dict.fromkeys(ROWS, (CELLS | ROWS | {"caption", "colgroup"}, {"table"}))
+    | dict.fromkeys(ROW_GROUPS, (CELLS | ROWS | ROW_GROUPS, {"table"}))
+    | dict.fromkeys(["option", "optgroup"], ({"option"}, {"select"}))
+)
+ENDS_ITEM = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 # Elements that never hold article text.
 LEFT_OUT = set(
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
@@ -34,16 +49,18 @@ LEFT_OUT_WORDS = set(
     " replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 SMOOTHING = np.exp(-0.5 * np.arange(-3, 4) ** 2 / 1.5**2)
+# Share of the text-rich lines from which an article or main element is the whole article.
 MAIN_SHARE = 0.8
 
 
 @dataclass
 class Line:
-    """Text of one block: its pieces, the tags and link characters in it, and the elements around it."""
+    """Text of one block: its pieces, the elements around it, and its tags, characters and characters in links."""
 
     pieces: list[str]
     path: tuple[int, ...]
     tags: int = 0
+    size: int = 0
     linked: int = 0
 
 
@@ -73,7 +90,27 @@ class PageLines(HTMLParser):
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         return not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
 
+    def _end_open(self, tag: str) -> None:
+        """End the elements whose end tag may be omitted before ``tag``."""
+        if tag in ENDS_ITEM:
+            for at in range(len(self.open) - 1, 0, -1):
+                around = self.open[at][0]
+                if around in ENDS_ITEM[tag]:
+                    del self.open[at:]
+                    break
+                if around not in INLINE and around not in ("address", "div", "p"):
+                    break
+        ended, beyond = ENDS_OPEN.get(tag, ((), ()))
+        outermost = len(self.open)
+        for at in range(len(self.open) - 1, 0, -1) if ended else ():
+            if self.open[at][0] in ended:
+                outermost = at
+            elif self.open[at][0] in beyond:
+                break
+        del self.open[outermost:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_open(tag)
         if tag not in VOID:
             self.made += 1
             self.open.append((tag, self.made, self.open[-1][2] or self._left_out(tag, attrs)))
@@ -102,24 +139,42 @@ class PageLines(HTMLParser):
         if not self.open[-1][2]:
             line = self.lines[-1]
             line.pieces.append(data)
-            line.linked += len(data) * any(tag == "a" for tag, _, _ in self.open)
+            size = len(data.strip())
+            line.size += size
+            line.linked += size * any(tag == "a" for tag, _, _ in self.open)
 
 
-def content_lines(lines: list[Line], articles: set[int]) -> list[Line]:
-    """The lines of the element that holds the text-rich region."""
-    sizes = np.array([sum(map(len, line.pieces)) - line.linked for line in lines], dtype=float)
+def text_rich(lines: list[Line]) -> np.ndarray:
+    """Characters outside links of each text-rich line, 0 for the other lines.
+
+    A line is rich by its own ratio of text to tags or by that of its
+    neighbourhood. Short lines belong to a rich one if only lines of text, not
+    of links, lie between them: an article's first and last words are often few.
+    """
+    sizes = np.array([line.size - line.linked for line in lines], dtype=float)
     ratios = sizes / np.array([max(1, line.tags) for line in lines])
     smooth = np.convolve(ratios, SMOOTHING / SMOOTHING.sum(), mode="full")[3:-3]
-    rich = np.where(smooth >= min(smooth.mean(), smooth.std() or smooth.mean()), sizes, 0)
+    rich = np.maximum(ratios, smooth) >= min(smooth.mean(), smooth.std() or smooth.mean())
+    text = np.array([2 * line.linked < line.size for line in lines])
+    run = np.cumsum(np.diff(text, prepend=False))
+    return np.where(rich | text & np.isin(run, run[rich & text]), sizes, 0)
+
+
+def content_lines(lines: list[Line], articles: set[int]) -> list[Line]:
+    """The lines of the innermost element that leaves no text-rich line out, or of the article that holds most of them."""
     mass: dict[int, float] = defaultdict(float)
-    for line, size in zip(lines, rich.tolist(), strict=True):
+    blocks: dict[int, int] = defaultdict(int)
+    for line, size in zip(lines, text_rich(lines).tolist(), strict=True):
         for element in line.path:
             mass[element] += size
+            blocks[element] += 1
     inside = 0
     for element in sorted(mass):  # an element's number is above that of the elements around it
-        holds = mass[element] >= MAIN_SHARE * mass[0] > 0
-        blocks = sum(element in line.path for line in lines)
-        if holds and inside not in articles and (blocks > 1 or element in articles):
+        if element in articles:
+            holds = mass[element] >= MAIN_SHARE * mass[0] > 0
+        else:
+            holds = mass[element] == mass[0] > 0 and blocks[element] > 1
+        if holds and inside not in articles:
             inside = element
     return [line for line in lines if inside in line.path]
 

@@ -23,6 +23,17 @@ PAGES = {
         f"Title {LONG} Yes. {LONG}",
     ),
     "cut off": (f"<body><nav>x</nav><article><p>{LONG}<p>Unclosed <i>text", f"{LONG} Unclosed text"),
+    "text beside the main division": (
+        f"<body><div>{MENU}</div><p>In short.</p><div>{f'<p>{LONG}</p>' * 9}</div><p>{LONG}</p><p>Thanks.</p></body>",
+        f"Home News In short. {' '.join([LONG] * 10)} Thanks.",
+    ),
+    "menu beside the main division": (f"<body><div>{MENU}</div><div>{f'<p>{LONG}</p>' * 9}</div></body>", " ".join([LONG] * 9)),
+    "unclosed paragraphs": ("<body>" + "".join(f"<p>{i} {LONG}" for i in range(20)), " ".join(f"{i} {LONG}" for i in range(20))),
+    "unclosed items and cells": (
+        f"<div><ul><li class='share'>Share<li>{LONG}<ul><li>a<li>b</ul><li>{LONG}</ul>"
+        f"<table><tr><td class='ad'>Buy<td>{LONG}<tr><td>{LONG}</table><dl><dt>t<dd>{LONG}<dt>u<dd>{LONG}</dl></div>",
+        f"{LONG} a b {LONG} {LONG} {LONG} t {LONG} u {LONG}",
+    ),
     "plain text": ("just  words\n here", "just words here"),
     "empty": ("", ""),
     "only markup": ("<p><!-- nothing --><br></p>", ""),
