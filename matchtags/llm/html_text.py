@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -48,20 +49,43 @@ LEFT_OUT_WORDS = set(
     " cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related"
     " replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# What a block has or lacks does not say what it is: has-sidebar, no-banner.
+HAS_OR_LACKS = re.compile(r"\b(?:has|have|no|non|not|with|without)[-_]+[a-z]+")
 SMOOTHING = np.exp(-0.5 * np.arange(-3, 4) ** 2 / 1.5**2)
 # Share of the text-rich lines from which an article or main element is the whole article.
 MAIN_SHARE = 0.8
+# A block with more than this share of the text-rich lines is not left out for its class words.
+WRAPPER_SHARE = 0.5
+
+
+class Piece(NamedTuple):
+    """Text between two tags, whether it is in a link, and the elements around it whose class words speak against them."""
+
+    text: str
+    linked: bool
+    named: tuple[int, ...]
 
 
 @dataclass
 class Line:
-    """Text of one block: its pieces, the elements around it, and its tags, characters and characters in links."""
+    """Text of one block: its pieces, the elements around it, and the tags in it."""
 
-    pieces: list[str]
+    pieces: list[Piece]
     path: tuple[int, ...]
     tags: int = 0
-    size: int = 0
-    linked: int = 0
+
+    def size(self, linked: bool) -> int:
+        """Characters inside or outside links."""
+        return sum(len(piece.text.strip()) for piece in self.pieces if piece.linked == linked)
+
+
+class Element(NamedTuple):
+    """An open element: its place among all of the page, whether it is left out, and the named ones up to it."""
+
+    tag: str
+    number: int
+    left_out: bool
+    named: tuple[int, ...]
 
 
 class PageLines(HTMLParser):
@@ -69,32 +93,33 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.open = [Element("", 0, False, ())]
         self.articles: set[int] = set()
         self.lines: list[Line] = [Line([], (0,))]
         self.made = 0
 
     def _break(self) -> None:
         line = self.lines[-1]
-        path = tuple(number for tag, number, _ in self.open if tag not in INLINE)
+        path = tuple(element.number for element in self.open if element.tag not in INLINE)
         if line.pieces:
             self.lines.append(Line([], path))
         else:
             line.path = path
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT or (tag == "header" and not self.articles & {n for _, n, _ in self.open}):
-            return True
+    def _left_out(self, tag: str) -> bool:
+        return tag in LEFT_OUT or (tag == "header" and not any(element.number in self.articles for element in self.open))
+
+    def _named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        return bool(names) and not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", HAS_OR_LACKS.sub("", names)))
 
     def _end_open(self, tag: str) -> None:
         """End the elements whose end tag may be omitted before ``tag``."""
         if tag in ENDS_ITEM:
             for at in range(len(self.open) - 1, 0, -1):
-                around = self.open[at][0]
+                around = self.open[at].tag
                 if around in ENDS_ITEM[tag]:
                     del self.open[at:]
                     break
@@ -103,9 +128,9 @@ class PageLines(HTMLParser):
         ended, beyond = ENDS_OPEN.get(tag, ((), ()))
         outermost = len(self.open)
         for at in range(len(self.open) - 1, 0, -1) if ended else ():
-            if self.open[at][0] in ended:
+            if self.open[at].tag in ended:
                 outermost = at
-            elif self.open[at][0] in beyond:
+            elif self.open[at].tag in beyond:
                 break
         del self.open[outermost:]
 
@@ -113,7 +138,9 @@ class PageLines(HTMLParser):
         self._end_open(tag)
         if tag not in VOID:
             self.made += 1
-            self.open.append((tag, self.made, self.open[-1][2] or self._left_out(tag, attrs)))
+            around = self.open[-1]
+            named = (*around.named, self.made) if self._named(tag, attrs) else around.named
+            self.open.append(Element(tag, self.made, around.left_out or self._left_out(tag), named))
             if tag in ("article", "main"):
                 self.articles.add(self.made)
         if tag not in INLINE:
@@ -127,21 +154,17 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 del self.open[at:]
                 break
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and self.open[at].tag not in INLINE:
                 break
         if tag not in INLINE:
             self._break()
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            line = self.lines[-1]
-            line.pieces.append(data)
-            size = len(data.strip())
-            line.size += size
-            line.linked += size * any(tag == "a" for tag, _, _ in self.open)
+        if not self.open[-1].left_out:
+            self.lines[-1].pieces.append(Piece(data, any(element.tag == "a" for element in self.open), self.open[-1].named))
 
 
 def text_rich(lines: list[Line]) -> np.ndarray:
@@ -151,15 +174,42 @@ def text_rich(lines: list[Line]) -> np.ndarray:
     neighbourhood. Short lines belong to a rich one if only lines of text, not
     of links, lie between them: an article's first and last words are often few.
     """
-    sizes = np.array([line.size - line.linked for line in lines], dtype=float)
+    sizes = np.array([line.size(linked=False) for line in lines], dtype=float)
     ratios = sizes / np.array([max(1, line.tags) for line in lines])
     smooth = np.convolve(ratios, SMOOTHING / SMOOTHING.sum(), mode="full")[3:-3]
     rich = np.maximum(ratios, smooth) >= min(smooth.mean(), smooth.std() or smooth.mean())
-    text = np.array([2 * line.linked < line.size for line in lines])
+    text = sizes > [line.size(linked=True) for line in lines]
     run = np.cumsum(np.diff(text, prepend=False))
     return np.where(rich | text & np.isin(run, run[rich & text]), sizes, 0)
 
 
+def with_text(lines: list[Line]) -> list[Line]:
+    return [line for line in lines if any(piece.text.strip() for piece in line.pieces)]
+
+
+def without_named(lines: list[Line], articles: set[int]) -> list[Line]:
+    """The lines without the text of blocks whose class words speak against them.
+
+    One that holds most of the page's text-rich lines is the page's content,
+    whatever its words, unless an article element stands beside it.
+    """
+    if not any(piece.named for line in lines for piece in line.pieces):
+        return lines
+    mass: dict[int, int] = defaultdict(int)
+    related: dict[int, set[int]] = defaultdict(set)
+    rich = text_rich(lines)
+    written = {element for line, size in zip(lines, rich, strict=True) if size for element in articles.intersection(line.path)}
+    for line, size in zip(lines, rich, strict=True):
+        for piece in line.pieces if size else ():
+            for element in piece.named:
+                mass[element] += len(piece.text.strip()) * (not piece.linked)
+                related[element].update(articles.intersection(line.path))
+    kept = {element for element in mass if mass[element] > WRAPPER_SHARE * rich.sum() and written <= related[element]}
+    for line in lines:
+        line.pieces = [piece for piece in line.pieces if kept.issuperset(piece.named)]
+    return with_text(lines)
+
+
 def content_lines(lines: list[Line], articles: set[int]) -> list[Line]:
     """The lines of the innermost element that leaves no text-rich line out, or of the article that holds most of them."""
     mass: dict[int, float] = defaultdict(float)
@@ -184,10 +234,10 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    lines = [line for line in page.lines if any(piece.strip() for piece in line.pieces)]
+    lines = without_named(with_text(page.lines), page.articles)
     if not lines:
         return ""
-    return " ".join(" ".join("".join(line.pieces).split()) for line in content_lines(lines, page.articles))
+    return " ".join(" ".join("".join(piece.text for piece in line.pieces).split()) for line in content_lines(lines, page.articles))
 
 
 def extract_main_text(html: Column) -> Column:

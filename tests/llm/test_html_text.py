@@ -34,6 +34,18 @@ PAGES = {
         f"<table><tr><td class='ad'>Buy<td>{LONG}<tr><td>{LONG}</table><dl><dt>t<dd>{LONG}<dt>u<dd>{LONG}</dl></div>",
         f"{LONG} a b {LONG} {LONG} {LONG} t {LONG} u {LONG}",
     ),
+    "wrapper that has a sidebar": (
+        f"<body><p>Intro.</p><div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p></div><div class='sidebar'><p>{LONG}</p></div></body>",
+        f"Intro. {LONG} {LONG}",
+    ),
+    "wrapper named after its banner": (
+        f"<body><div class='banner-page' id='x'><p>{LONG}</p><p class='share'>Share</p><p>{LONG}</p></div><p>End.</p></body>",
+        f"{LONG} {LONG} End.",
+    ),
+    "comments longer than the article": (
+        f"<body><article><p>{LONG}</p></article><div class='comments'>{f'<p>{LONG}</p>' * 9}</div></body>",
+        LONG,
+    ),
     "plain text": ("just  words\n here", "just words here"),
     "empty": ("", ""),
     "only markup": ("<p><!-- nothing --><br></p>", ""),
