@@ -50,5 +50,19 @@ def test_targets_and_taken_words(spark):
     assert sorted((r.doc_id, r.taken) for r in got) == sorted((r.doc_id, r.taken) for r in again)
 
 
+def test_fraction_is_a_sample_of_whole_documents(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(["w"] * rng.randrange(1, 60)), rng.choice(["a", "b", None]), None) for i in range(600)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = mix_sources(frame, [1, 2, 5], share=0.8, max_epochs=1.3).collect()
+    for source in ("a", "b", None):
+        docs = [r for r in got if r.source == source]
+        assert sum(r.taken for r in docs) == int(docs[0].target)
+        assert sum(0 < r.part < r["size"] for r in docs) <= 1
+        assert {r.part == r["size"] for r in docs} == {True, False}
+    other = mix_sources(frame, [1, 2, 5], share=0.8, max_epochs=1.3, seed=1).collect()
+    assert {r.doc_id for r in got if r.part} != {r.doc_id for r in other if r.part}
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA), [1], max_epochs=2).count() == 0
