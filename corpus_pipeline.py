@@ -39,11 +39,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that hold most of a benchmark item."""
+    """Leave out documents that hold most of a benchmark item; id and text together name a document."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    leaks = benchmark_matches(docs, benchmark, seed_words=5, similarity=0.8).select(F.col("doc_id").alias("_leak")).distinct()
+    named = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
+    searched = named.select(F.col("_document").alias("doc_id"), "text")
+    leaks = benchmark_matches(searched, benchmark, seed_words=5, similarity=0.8).select(F.col("doc_id").alias("_leak")).distinct()
     leaks = materialise(leaks, "leaking-documents")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")
+    return named.join(leaks, named["_document"] == leaks["_leak"], "left_anti").drop("_document")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

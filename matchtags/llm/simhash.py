@@ -111,15 +111,8 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     return met.filter(F.col("fp") != F.col("low")).select(F.col("fp").alias("src"), F.col("low").alias("dst")).distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, words: int, distance: int) -> DataFrame:
-    """``(doc_id, text_hash, fingerprint, component_id)`` per row of ``documents``.
-
-    ``component_id`` is the smallest ``doc_id`` that links of at most
-    ``distance`` differing bits lead to. Null and empty texts have fingerprint
-    zero and link like any other; repeated rows each return; a null ``doc_id``
-    is a member but never names a group that has another id. Other columns are
-    ignored, and an empty table gives an empty result.
-    """
+def _grouped(documents: DataFrame, words: int, distance: int) -> DataFrame:
+    """``(doc_id, text_hash, fp, component, component_id)`` per row; ``component`` is the group's smallest fingerprint."""
     marked = materialise(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), words).alias("fp")),
         "fingerprints",
@@ -129,16 +122,31 @@ def near_duplicate_groups(documents: DataFrame, words: int, distance: int) -> Da
     roots = connected_components(prints.select(F.col("fp").alias("vertex")), links)
     rooted = prints.join(roots.withColumnRenamed("vertex", "fp"), "fp")
     named = rooted.groupBy("component").agg(F.min("_first").alias("component_id"))
-    labels = materialise(rooted.join(named, "component").select("fp", "component_id"), "fingerprint-groups")
-    return marked.join(labels, "fp").select(
+    labels = materialise(rooted.join(named, "component").select("fp", "component", "component_id"), "fingerprint-groups")
+    return marked.join(labels, "fp")
+
+
+def near_duplicate_groups(documents: DataFrame, words: int, distance: int) -> DataFrame:
+    """``(doc_id, text_hash, fingerprint, component_id)`` per row of ``documents``.
+
+    ``component_id`` is the smallest ``doc_id`` that links of at most
+    ``distance`` differing bits lead to. Null and empty texts have fingerprint
+    zero and link like any other; repeated rows each return; a null ``doc_id``
+    is a member but never names a group that has another id. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    return _grouped(documents, words, distance).select(
         "doc_id", "text_hash", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(documents: DataFrame, words: int, distance: int) -> DataFrame:
-    """``documents`` with one row of each near-duplicate group: that of the smallest ``doc_id``."""
-    groups = near_duplicate_groups(documents, words, distance)
-    stays = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("_one"))
+    """``documents`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
+
+    Groups are told apart by their texts, so null or repeated ids never merge them.
+    """
+    groups = _grouped(documents, words, distance)
+    stays = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("_one"))
     stays = stays.select(F.col("_one.doc_id").alias("_stay_id"), F.col("_one.text_hash").alias("_stay_hash"))
     rows = documents.withColumn("_text_hash", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_stay_id")) & (F.col("_text_hash") == F.col("_stay_hash"))

@@ -76,3 +76,10 @@ def test_repeated_rows_and_empty_table(spark):
     assert [r.component_id for r in near_duplicate_groups(twice, 4, 4).collect()] == [7, 7, 7]
     assert keep_one_per_group(twice, 4, 4).count() == 1
     assert near_duplicate_groups(twice.limit(0), 4, 4).count() == 0
+
+
+def test_unrelated_texts_under_null_or_equal_ids_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "c", "d")]
+    rows = [(None, texts[0], None), (None, texts[1], None), (None, texts[1], None), (7, texts[2], None), (7, texts[3], None)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, SCHEMA), 4, 4).collect()
+    assert sorted(r.text for r in kept) == texts
