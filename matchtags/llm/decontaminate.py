@@ -21,6 +21,8 @@ from matchtags.llm.tables import hash_filter, materialise, maybe_in
 
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
+# With these scores, an alignment bridges at most this many inserted words per word of the item, however they are spread.
+BRIDGED = MATCH // -GAP
 
 
 def text_words(text: str | None) -> list[str]:
@@ -111,7 +113,7 @@ def _passages(documents: DataFrame, seen: np.ndarray, sizes: list[int], reach: i
                 at, grams = at[order], grams[order]
                 for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > reach) + 1):
                     start = max(0, int(at[part[0]]) - reach)
-                    stretch = words[start : int(at[part[-1]]) + 2 * reach].view(np.int64)
+                    stretch = words[start : int(at[part[-1]]) + reach].view(np.int64)
                     rows.append(
                         {"doc_id": doc_id.as_py(), "start": start, "words": stretch, "grams": grams[part], "places": at[part] - start}
                     )
@@ -134,11 +136,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     """
     grams = materialise(_item_grams(benchmark, seed_words), "item-grams")
     sizes = [r[0] for r in grams.select("size").distinct().collect()]
-    reach = grams.agg(F.max("item_words")).first()[0]
+    longest = grams.agg(F.max("item_words")).first()[0]
     if not sizes:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double")
+    passages = _passages(documents, hash_filter(grams.select("gram")), sizes, (1 + BRIDGED) * longest)
     found = materialise(
-        _passages(documents, hash_filter(grams.select("gram")), sizes, reach).withColumn("passage", F.xxhash64("doc_id", "start", "words")),
+        passages.withColumn("passage", F.xxhash64("doc_id", "start", "words")),
         "seeded-passages",
     )
     seeds = found.select("passage", F.explode(F.arrays_zip("grams", "places")).alias("_s"))
@@ -158,7 +161,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
         out = []
         for item, passage, start in zip(items, passages, starts, strict=True):
             words = np.array([known[w] for w in text_words(item)], dtype=np.uint64).view(np.int64)
-            slack = len(words) // 2 + 1
+            slack = (BRIDGED + 1) * len(words)  # a region's other seeds start less than an item's length away
             out.append(aligned_share(words, np.asarray(passage)[max(0, start - slack) : start + len(words) + slack]))
         return pd.Series(out, dtype="float64")
 

@@ -32,3 +32,20 @@ def test_exact_edited_and_partial_items(spark):
     assert got == {(base + i, i) for i in items for base in (100, 200)}
     assert benchmark_matches(docs, bench.limit(0), 5, 0.8).count() == 0
     assert benchmark_matches(docs.limit(0), bench, 5, 0.8).count() == 0
+
+
+def test_items_split_by_insertions(spark):
+    item = [f"word{i}" for i in range(30)]
+    note, other = [f"note{i}" for i in range(29)], [f"other{i}" for i in range(300)]
+    edited = [w if i % 4 else f"changed{i}" for i, w in enumerate(item[:15])]
+    texts = {
+        1: item[:15] + note[:21] + item[15:],
+        2: other + item[:15] + note + item[15:] + other,
+        3: other + item[:10] + note[:19] + item[10:20] + note[:19] + item[20:] + other,
+        4: other + edited + note[:15] + item[15:] + other,
+        5: other + item[:15] + note + note + item[15:] + other,
+    }
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.similarity for r in benchmark_matches(docs, bench, 5, 0.8).collect()}
+    assert got == {1: 1.0, 2: 1.0, 3: 1.0, 4: 26 / 30}
