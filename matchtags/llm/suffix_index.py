@@ -1,15 +1,17 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-The index holds sorted suffixes of the texts, in levels: a batch of documents
-becomes a small level, and two levels of equal rank merge into one of the next,
-so each suffix is rewritten only a logarithmic number of times. Only suffixes
-that start at a synchronising position are kept: of the places within a long
-string, the one whose bytes hash lowest. Equal strings choose the same place,
-so every long match meets in the index, at one entry per hundred bytes or so.
+The index holds hashes of stretches of the texts, sorted by hash value, in
+levels: a batch of documents becomes a small level, and two levels of equal
+rank merge into one of the next, so each entry is rewritten only a logarithmic
+number of times. Repeats are found by grouping the entries of all levels, not
+by scanning a new batch against the older levels. Only stretches that start at
+a synchronising position are kept: of the places within a long string, the one
+whose bytes hash lowest. Equal strings choose the same place, so every long
+match meets in the index, at one entry per hundred bytes or so.
 
 An entry stands for all long strings that chose it, which overlap each other.
 Entries whose whole stretch recurs settle all their strings at once, entries
-whose suffix occurs nowhere else settle them too. Only where a match begins or
+whose hash occurs nowhere else settle them too. Only where a match begins or
 ends are the strings compared one by one.
 """
 
