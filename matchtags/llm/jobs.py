@@ -3,15 +3,20 @@
 Each takes a session and the folder that holds ``documents.parquet``,
 ``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``, applies its
 operator to the whole table and returns one row per document or page. Large
-texts are returned as SHA-256 digests.
+texts are returned as SHA-256 digests. Jobs on tokens also take the folder of
+the vocabulary files, which the environment variable ``TOKENIZER_DIR`` names
+unless it is given.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchtags.jobs import table_path
+from matchtags.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from matchtags.llm.decontaminate import benchmark_matches
 from matchtags.llm.html_text import extract_main_text
 from matchtags.llm.line_dedup import drop_common_lines
@@ -112,3 +117,20 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(documents, length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vocabulary_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids in the multilingual byte-level vocabulary, and the bytes they decode to."""
+    ranks = read_ranks(vocabulary_path(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    tokens = encode_texts(documents.select("doc_id", "text"), ranks)
+    return tokens.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(decode_tokens(spark, F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+    )
