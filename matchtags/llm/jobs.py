@@ -20,6 +20,7 @@ from matchtags.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from matchtags.llm.decontaminate import benchmark_matches
 from matchtags.llm.html_text import extract_main_text
 from matchtags.llm.line_dedup import drop_common_lines
+from matchtags.llm.merkle import build_manifest, fold_path, path_digest, row_digest
 from matchtags.llm.mixing import mix_sources
 from matchtags.llm.paragraph_sketch import version_likeness
 from matchtags.llm.secret_scan import BASE_RULES, document_secrets, scan_unseen, spans_text
@@ -134,3 +135,29 @@ def byte_bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(decode_tokens(spark, F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the table's Merkle manifest, and whether its proof holds.
+
+    One document in seven is checked with a changed length, which its proof must expose.
+    """
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    doc_id, n_chars = F.col("doc_id"), F.col("n_chars")
+
+    def leaf(length: Column) -> Column:
+        return row_digest(doc_id, F.col("source"), F.col("lang"), length, F.col("text"))
+
+    tampered = F.when(F.crc32(doc_id.cast("string")) % 7 == 0, leaf(n_chars + 1)).alias("tampered")
+    manifest = build_manifest(documents, F.col("lang"), doc_id, leaf(n_chars), F.struct(doc_id, tampered))
+    root = F.lit(manifest.root)
+    proofs = manifest.proofs().withColumn("folded_root", fold_path(F.coalesce("row.tampered", "digest"), F.col("path")))
+    return proofs.select(
+        "row.doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        root.alias("root"),
+        path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == root).alias("verified"),
+    )
