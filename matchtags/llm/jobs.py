@@ -27,6 +27,7 @@ from matchtags.llm.secret_scan import BASE_RULES, document_secrets, scan_unseen,
 from matchtags.llm.simhash import near_duplicate_groups
 from matchtags.llm.suffix_index import remove_repeats
 from matchtags.llm.tables import materialise
+from matchtags.llm.token_alignment import align_texts, read_byte_level_vocabulary, score_links
 from matchtags.llm.toxicity import held_out, train_toxicity
 from matchtags.llm.warc import read_archives, resolve_revisits, write_archives
 from matchtags.session import fresh_path
@@ -161,3 +162,13 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == root).alias("verified"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document, and how usual their links are."""
+    ranks = read_byte_level_vocabulary(vocabulary_path(tokenizer_dir, "byte_bpe_50k.json"))
+    with open(vocabulary_path(tokenizer_dir, "piece_bpe_32k.model"), "rb") as model:
+        aligned = align_texts(spark.read.parquet(table_path(data_dir, "documents")), ranks, model.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
