@@ -18,7 +18,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import chain
 
 import numpy as np
@@ -37,7 +37,7 @@ WORD = re.compile(rf" [^ ]*(?:(?<=[{SPACE}]) [^ ]*)*")
 WORD_START = re.compile(rf"(?<=[^{SPACE}])(?= )")
 # A link is the first tokenizer's id, then the second's in the lower bits.
 ID_BITS = 24
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 19
 RANGE_CHARS = 1 << 16
 LONG_WORD = 1000
 FAN_IN = 16
@@ -92,7 +92,7 @@ class Aligner:
     """Encodes texts with both tokenizers and aligns the tokens."""
 
     def __init__(self, ranks: dict[bytes, int], piece_model: bytes) -> None:
-        self.a = ByteEncoder(ranks)
+        self.ranks = ranks
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.a_bytes = {i: token for token, i in ranks.items()}
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
@@ -104,6 +104,10 @@ class Aligner:
         self.a_names = np.array([f"{i}{end}" for i in range(len(self.a_sizes)) for end in ",|"], dtype=object)
         self.b_names = np.array([f"{i}{end}" for i in range(len(self.b_sizes)) for end in ",;"], dtype=object)
 
+    @cached_property
+    def a(self) -> ByteEncoder:
+        return ByteEncoder(self.ranks)
+
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
         """Both token lists of each word, which starts with a space, and whether they spell the word."""
         short = self.a.by_pattern.encode_ordinary
@@ -295,9 +299,8 @@ def _align_long(rows: DataFrame, shared, range_chars: int) -> DataFrame:
             yield batch[["doc_id", "_row", "_part"]].assign(fragment=found)
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        aligner = Aligner(*shared.value)
         parts = group.sort_values("_part")
-        joined = reduce(aligner.join, map(pickle.loads, parts["fragment"]))
+        joined = reduce(Aligner(*shared.value).join, map(pickle.loads, parts["fragment"]))
         return parts.head(1).assign(_part=parts["_part"].iloc[0] // FAN_IN, fragment=[pickle.dumps(joined)])
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
