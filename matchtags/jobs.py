@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchtags.functions.text import is_unknown_polarity
 from matchtags.operators.filters import ALL, drop_null, filter_moments
-from matchtags.plans import approx, dashboard, links, models, profiles, reports, snapshot, spellings, uploads, views
+from matchtags.plans import approx, current_table, dashboard, links, models, moments, profiles, reports, snapshot, spellings, uploads, views
 from matchtags.session import fresh_path
-from matchtags.sources.exports import load_moments, normalise, read_current_exports, read_legacy_exports, union_by_name
+from matchtags.sources.exports import check_files, load_moments, normalise, read_current_exports, read_legacy_exports, union_by_name
 from matchtags.sources.schemas import LOADED_SCHEMA
 from matchtags.streaming import live
 
@@ -34,22 +34,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 class Inputs:
-    """The tables of one data folder and the views derived from them, built lazily."""
+    """The tables of one data folder and the views derived from them, built lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``check``, uploads that lack a required column are rejected; jobs that load them ask for it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, check: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.check = check
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
 
     @cached_property
     def current_raw(self) -> DataFrame:
-        return read_current_exports(self.spark, self.path("moments"))
+        return read_current_exports(self.spark, self.path("moments"), self.check)
 
     @cached_property
     def legacy_raw(self) -> DataFrame:
-        return read_legacy_exports(self.spark, self.path("legacy_moments"))
+        return read_legacy_exports(self.spark, self.path("legacy_moments"), self.check)
 
     @cached_property
     def loaded(self) -> DataFrame:
@@ -85,7 +89,7 @@ class Inputs:
 
 def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both export formats into one typed moments table and write it."""
-    return write_table(Inputs(spark, data_dir).loaded, fresh_path(spark, "loaded_moments"))
+    return write_table(Inputs(spark, data_dir, check=True).loaded, fresh_path(spark, "loaded_moments"))
 
 
 def filtered_moments(spark: SparkSession, data_dir: str, analysts=ALL, labels=ALL, phases=ALL, polarities=ALL) -> DataFrame:
@@ -318,10 +322,13 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(bad, fresh_path(spark, "quarantine"))
 
 
-def latest_export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the current table: only rows of each group's latest upload per match."""
-    t = Inputs(spark, data_dir)
-    return write_table(uploads.latest_snapshot(t.loaded, t.exports), fresh_path(spark, "current_snapshot"))
+def latest_export_snapshot(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the current table up to date and return it: only rows of each group's latest upload per match.
+
+    ``table_dir`` holds the table between calls; without it, a new one is built.
+    """
+    t = Inputs(spark, data_dir, check=True)
+    return current_table.upsert(table_dir or fresh_path(spark, "current_snapshot"), t.loaded, t.exports)
 
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,9 +421,16 @@ def approx_category_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFra
 # Streaming loads and running reports
 
 
-def _export_streams(spark: SparkSession, data_dir: str):
+def _stream_folder(data_dir: str, name: str) -> str:
     # A stream's source is a folder or a pattern; braces around the name match one file and a folder of parts alike.
-    current, legacy = (f"{data_dir.rstrip('/')}/{{{name}.parquet}}" for name in ("moments", "legacy_moments"))
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def _export_streams(spark: SparkSession, data_dir: str):
+    """Both formats' streams; uploads waiting there must carry the required columns."""
+    current, legacy = _stream_folder(data_dir, "moments"), _stream_folder(data_dir, "legacy_moments")
+    check_files(spark, current, "current-format export")
+    check_files(spark, legacy, "legacy-format export")
     return live.current_streams(spark, current, None, legacy, None)
 
 
@@ -439,6 +453,21 @@ def ingest_exports_stream(spark: SparkSession, data_dir: str, job_dir: str | Non
     return spark.read.schema(LOADED_SCHEMA).parquet(f"{base}/table")
 
 
+def live_current_snapshot(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The current table while uploads and their log entries stream in, in any order.
+
+    Rows and log entries are appended as they arrive. Readers take the rows of
+    each group's latest logged upload per match, so a replaced upload is gone
+    the moment its successor is logged, and rows without an entry wait.
+    """
+    base = job_dir or fresh_path(spark, "live_snapshot")
+    loaded = ingest_exports_stream(spark, data_dir, f"{base}/moments")
+    schema = spark.read.parquet(table_path(data_dir, "exports")).schema
+    log = live.read_export_stream(spark, _stream_folder(data_dir, "exports"), schema)
+    _run_to_end(live.start_ingest(log, f"{base}/exports/table", f"{base}/exports/checkpoint"))
+    return uploads.latest_snapshot(loaded, spark.read.schema(schema).parquet(f"{base}/exports/table")).select(*loaded.columns)
+
+
 def _running(spark: SparkSession, name: str, result: DataFrame, keys: list[str], job_dir: str | None) -> DataFrame:
     base = job_dir or fresh_path(spark, name)
     _run_to_end(live.start_running_table(result, f"{base}/table", f"{base}/checkpoint"))
@@ -555,3 +584,21 @@ def snapshot_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish every report over the current snapshot in ``out_dir``; returns each report's size and sum."""
     t = Inputs(spark, data_dir)
     return dashboard.publish(spark, uploads.latest_snapshot(t.loaded, t.exports), out_dir or fresh_path(spark, "snapshot_dashboard"))
+
+
+def matched_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every tagged moment of a match, the groups that saw it and those that overlooked it."""
+    t = Inputs(spark, data_dir)
+    return moments.matched_clips(t.loaded, t.exports)
+
+
+def turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute at which each match turned for the better or worse, and how strongly."""
+    t = Inputs(spark, data_dir)
+    return moments.turning_points(t.loaded, t.exports)
+
+
+def phase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which good or bad moments tend to follow which within two minutes."""
+    t = Inputs(spark, data_dir)
+    return moments.phase_sequences(t.loaded, t.exports)

@@ -168,18 +168,6 @@ def latest_snapshot(loaded: DataFrame, exports: DataFrame) -> DataFrame:
     return loaded.join(current_uploads(exports), "export_id", "left_semi")
 
 
-def upsert_snapshot(current: DataFrame, arriving: DataFrame, exports: DataFrame) -> DataFrame:
-    """Merge newly loaded rows into a current snapshot.
-
-    Rows of uploads that arrive again replace their earlier copies, and only
-    rows of each group's current upload are kept, so applying the same batch
-    twice changes nothing.
-    """
-    arriving_ids = arriving.select("export_id").distinct()
-    merged = current.join(arriving_ids, "export_id", "left_anti").unionByName(arriving)
-    return merged.join(current_uploads(exports), "export_id", "left_semi")
-
-
 def rows_per_upload(loaded: DataFrame) -> DataFrame:
     """Loaded rows and good rows per upload."""
     return loaded.groupBy("export_id").agg(

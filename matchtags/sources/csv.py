@@ -1,36 +1,31 @@
 """Reading uploaded CSV exports whose columns differ in set and order.
 
 One Spark CSV read matches columns by position, so files with different
-headers must not share a read. The first line of every file is found with
-one distributed pass over the first split of each file; files are then
-grouped by header, and each group is read with an all-text schema built
-from its header and aligned with the others by name.
+headers must not share a read. Files are grouped by their first line, and each
+group is read with an all-text schema built from that header and aligned with
+the others by name.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchtags.sources.exports import check_required
+from matchtags.sources.files import each_file
 
 
-def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(path, header)``: the first line of each file.
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The first line of each file that has one; no further line is read."""
 
-    Only rows of each file's first split are considered, and within a split
-    rows keep their order, so the smallest row id of a file's first split
-    is its first line.
-    """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value"),
-    )
-    firsts = lines.filter(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_id").alias("header"))
-    return firsts.select("path", F.regexp_replace("header", "^\ufeff|\r$", "").alias("header"))
+    def first_line(path: str) -> str | None:
+        row = spark.read.text(path).first()
+        return row and row.value.removeprefix(chr(0xFEFF)).removesuffix("\r")
+
+    return {path: line for path, line in each_file(spark, paths, first_line).items() if line is not None}
 
 
 def read_csv_group(spark: SparkSession, paths: list[str], header: str, multi_line: bool = True) -> DataFrame:
@@ -55,11 +50,8 @@ def read_csv_group(spark: SparkSession, paths: list[str], header: str, multi_lin
 
 
 def read_csv_exports(spark: SparkSession, paths: list[str], multi_line: bool = True) -> list[DataFrame]:
-    """One raw frame per distinct header among ``paths``; pass them to ``load_moments``.
-
-    The distinct headers and their file lists come to the driver: that is
-    one entry per export format, and the paths are the file listing a read
-    needs anyway.
-    """
-    groups = file_headers(spark, paths).groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    return [read_csv_group(spark, list(g["paths"]), g["header"], multi_line) for g in groups.orderBy("header").collect()]
+    """One raw frame per distinct header among ``paths``; pass them to ``load_moments``."""
+    groups = defaultdict(list)
+    for path, header in file_headers(spark, paths).items():
+        groups[header].append(path)
+    return [read_csv_group(spark, sorted(files), header, multi_line) for header, files in sorted(groups.items())]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchtags.functions.text import lenient_number, match_label, null_rule, polarity
+from matchtags.sources.files import each_file
 from matchtags.sources.schemas import (
     CURRENT_SCHEMA,
     LEGACY_SCHEMA,
@@ -36,28 +37,32 @@ def check_required(columns, what: str = "export") -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet exports with an explicit schema after checking their columns.
+def check_files(spark: SparkSession, path: str, what: str) -> None:
+    """Raise when any Parquet file under ``path`` lacks a required column; only footers are read."""
+    columns = each_file(spark, [path], lambda file: tuple(spark.read.parquet(file).columns), ".parquet")
+    for file, found in columns.items():
+        check_required(found, f"{what} {file}")
 
-    The check reads only the file footers, merged over all files, so a column
-    that some uploads lack (a description, say) is still read where present.
-    Reading with the explicit schema then keeps every text cell as text,
-    whatever the writer inferred.
+
+def read_exports(spark: SparkSession, path: str, schema: T.StructType, what: str, check: bool) -> DataFrame:
+    """Read Parquet exports with an explicit schema, which keeps every text cell as text.
+
+    A column that some uploads lack (a description, say) is read where present
+    and null elsewhere. With ``check``, every file must carry the required columns.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(path).columns
-    check_required(stored, what)
-    present = [f for f in schema.fields if f.name in stored]
-    return spark.read.schema(T.StructType(present)).parquet(path)
+    if check:
+        check_files(spark, path, what)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_current_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_current_exports(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
     """Rows of current-format exports, every cell as written."""
-    return read_with_schema(spark, path, CURRENT_SCHEMA, "current-format export")
+    return read_exports(spark, path, CURRENT_SCHEMA, "current-format export", check)
 
 
-def read_legacy_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_legacy_exports(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
     """Rows of legacy-format exports, every cell as written."""
-    return read_with_schema(spark, path, LEGACY_SCHEMA, "legacy-format export")
+    return read_exports(spark, path, LEGACY_SCHEMA, "legacy-format export", check)
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:

@@ -143,27 +143,6 @@ def test_every_match_gets_one_cluster(small):
     assert {r["cluster"] for r in clusters} <= {0, 1, 2}
 
 
-def test_upserting_uploads_in_batches_equals_one_snapshot(spark, sf0001):
-    from collections import Counter
-
-    from matchtags.plans import uploads
-
-    t = Inputs(spark, sf0001)
-    ids = sorted(r[0] for r in t.exports.select("export_id").collect())
-    cuts = [ids[len(ids) // 3], ids[2 * len(ids) // 3], ids[-1]]
-    current = spark.createDataFrame([], t.loaded.schema)
-    low = None
-    batches = []
-    for cut in cuts:
-        in_batch = F.col("export_id") <= cut if low is None else (F.col("export_id") > low) & (F.col("export_id") <= cut)
-        batches.append((t.loaded.filter(in_batch), t.exports.filter(F.col("export_id") <= cut)))
-        low = cut
-    for arriving, known in batches + [batches[-1]]:
-        current = uploads.upsert_snapshot(current, arriving, known).checkpoint()
-    expected = Counter(tuple(r) for r in uploads.latest_snapshot(t.loaded, t.exports).collect())
-    assert Counter(tuple(r) for r in current.collect()) == expected
-
-
 def test_long_chain_settles_in_few_rounds(spark):
     # Each name links to the next smaller one, and the smallest hangs at the far end.
     chain = [(i, i + 1) for i in range(1, 300)] + [(300, 0)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from matchtags.jobs import ingest_exports_stream
+from matchtags.sources.csv import file_headers, read_csv_exports
 from matchtags.sources.exports import MissingColumnsError, load_moments, read_current_exports, read_legacy_exports
 
 COLUMNS = (
@@ -26,3 +28,36 @@ def test_an_upload_without_a_required_column_is_rejected(spark, tmp_path):
     spark.createDataFrame([ROW[:11]], ", ".join(COLUMNS.split(", ")[:11])).write.parquet(str(tmp_path / "a"))
     with pytest.raises(MissingColumnsError):
         read_legacy_exports(spark, str(tmp_path / "a"))
+
+
+def test_one_upload_without_a_required_column_among_others(spark, tmp_path):
+    names = COLUMNS.split(", ")
+    for table, lacking in (("moments", "minute string"), ("legacy_moments", None)):
+        kept = [i for i, name in enumerate(names) if name != lacking]
+        spark.createDataFrame([ROW], COLUMNS).write.parquet(f"{tmp_path}/{table}.parquet")
+        part = spark.createDataFrame([tuple(ROW[i] for i in kept)], ", ".join(names[i] for i in kept))
+        part.write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(MissingColumnsError, match="minute"):
+        read_current_exports(spark, f"{tmp_path}/moments.parquet")
+    with pytest.raises(MissingColumnsError, match="minute"):
+        ingest_exports_stream(spark, str(tmp_path), f"{tmp_path}/job")
+    assert read_current_exports(spark, f"{tmp_path}/moments.parquet", check=False).count() == 2
+
+
+def test_csv_files_are_grouped_by_their_first_line(spark, tmp_path):
+    names = [c.split()[0] for c in COLUMNS.split(", ")]
+    cells = dict(zip(names, ["7", "", *ROW[2:]], strict=True))
+    bom = chr(0xFEFF)
+    (tmp_path / "a.csv").write_text(bom + ",".join(names) + "\r\n" + ",".join(map(str, cells.values())) + "\r\n")
+    turned = names[::-1]
+    line = ",".join(str(cells[n]) for n in turned)
+    for name in ("b.csv", "c d.csv"):
+        (tmp_path / name).write_text(",".join(turned) + f"\n{line}\n" + line.replace("press", '"a ""b"", c\nd"') + "\n")
+    (tmp_path / "empty.csv").write_text("")
+    headers = file_headers(spark, [str(tmp_path)])
+    assert sorted(headers.values()) == sorted([",".join(names), ",".join(turned), ",".join(turned)])
+    frames = read_csv_exports(spark, [str(tmp_path)])
+    assert len(frames) == 2
+    loaded = load_moments(*frames).collect()
+    assert sorted(r.categories for r in loaded) == ['a "b", c\nd'] * 2 + ["press"] * 3
+    assert {(r.export_id, r.analyst, r.minute) for r in loaded} == {(7, "G1", 3.0)}
