@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import perf_counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,23 @@ PAGES = {
         f"<body><article><p>{LONG}</p></article><div class='comments'>{f'<p>{LONG}</p>' * 9}</div></body>",
         LONG,
     ),
+    "ids made from headings": (
+        f"<body><article><h2 id='related-work'>Related work</h2><p>{LONG}</p><section id='social-history'><h2>Social history</h2><p>{LONG}</p>"
+        f"</section><section id='comments'><p>{LONG}</p></section></article><div class='section' id='cookie-law'><p>{LONG}</p></div></body>",
+        f"Related work {LONG} Social history {LONG} {LONG}",
+    ),
+    "whole page in one form": (
+        f"<body><form id='aspnet'><nav>{MENU}</nav><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><form><p>Your mail</p></form></form></body>",
+        f"Title {LONG} {LONG}",
+    ),
+    "introduction before the article": (
+        f"<body><h1>Title</h1><p>{LONG}</p><article>{f'<p>{LONG}</p>' * 9}</article><footer>x</footer></body>",
+        f"Title {' '.join([LONG] * 10)}",
+    ),
+    "text split over two elements": (
+        f"<body><article>{f'<p>{LONG}</p>' * 9}</article><article><p>{LONG}</p></article></body>",
+        " ".join([LONG] * 10),
+    ),
     "plain text": ("just  words\n here", "just words here"),
     "empty": ("", ""),
     "only markup": ("<p><!-- nothing --><br></p>", ""),
@@ -58,6 +77,16 @@ def test_layouts(name):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("start", ["<div>", "<div class='comment'>", "<li><div>", "<p><span>", "<article>"])
+def test_time_grows_with_length_not_with_its_square(start):
+    def seconds(n: int) -> float:
+        begin = perf_counter()
+        main_text(f"{start}word" * n)
+        return perf_counter() - begin
+
+    assert seconds(40_000) < 20 * max(seconds(5_000), 0.05)
+
+
 def test_column_with_nulls_and_long_pages(spark):
     long = "<article>" + f"<p>{LONG}</p>" * 5000 + "</article>"
     frame = spark.createDataFrame([(1, None), (2, long), (3, "<p>a</p>")], "page_id long, html string")
