@@ -48,6 +48,16 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def seed_size(words: int, most: int, similarity: float) -> int:
+    """Words per seed for an item, at most ``most``.
+
+    A copy that keeps ``similarity`` of the item has few broken places, so some
+    run between them is at least this long: every such copy holds a seed.
+    """
+    broken = int((1 - similarity) * words + 1e-9)
+    return min(most, -(-(words - broken) // (broken + 1)))
+
+
 def aligned_share(item: np.ndarray, passage: np.ndarray) -> float:
     """Share of the item's words matched by its best local alignment with the passage (Smith-Waterman).
 
@@ -68,13 +78,13 @@ def aligned_share(item: np.ndarray, passage: np.ndarray) -> float:
     return (best % unit) / len(item)
 
 
-def _item_grams(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _item_grams(benchmark: DataFrame, seed_words: int, similarity: float) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             for item_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 words = np.array([known[w] for w in text_words(text.as_py())], dtype=np.uint64)
-                size = min(seed_words, len(words))
+                size = seed_size(len(words), seed_words, similarity)
                 grams = gram_hashes(words, size) if size else np.empty(0, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -128,13 +138,17 @@ def _passages(documents: DataFrame, seen: np.ndarray, sizes: list[int], reach: i
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: int, similarity: float) -> DataFrame:
     """``(doc_id, item_id, similarity)`` for each document that holds ``similarity`` of an item's words or more.
 
-    A document and item that share a run of ``seed_words`` words (or the whole
-    of a shorter item) are aligned; of several seeds in one stretch of text,
-    the one in the fewest stretches of the corpus says where. Items without
-    words match nothing, null and empty texts hold nothing, and repeated rows
-    or ids give one row with the highest similarity. Other columns are ignored.
+    A document and item that share a run of words are aligned: ``seed_words``
+    of them, or fewer where a copy with words changed all over could be left
+    without such a run. So every copy is found in which the places with changed,
+    missing or added words are no more than ``1 - similarity`` of the item's
+    words. Of several seeds in one stretch of text, the one in the fewest
+    stretches of the corpus says where. Items without words match nothing, null
+    and empty texts hold nothing, and repeated rows or ids give one row with the
+    highest similarity. Of very long texts, only the stretches around seeds
+    leave the task that reads them. Other columns are ignored.
     """
-    grams = materialise(_item_grams(benchmark, seed_words), "item-grams")
+    grams = materialise(_item_grams(benchmark, seed_words, similarity), "item-grams")
     sizes = [r[0] for r in grams.select("size").distinct().collect()]
     longest = grams.agg(F.max("item_words")).first()[0]
     if not sizes:

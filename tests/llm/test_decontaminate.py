@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from matchtags.llm.decontaminate import benchmark_matches
+import numpy as np
+
+from matchtags.llm.decontaminate import WordHashes, aligned_share, benchmark_matches, text_words
 
 
 def test_exact_edited_and_partial_items(spark):
@@ -49,3 +51,34 @@ def test_items_split_by_insertions(spark):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     got = {r.doc_id: r.similarity for r in benchmark_matches(docs, bench, 5, 0.8).collect()}
     assert got == {1: 1.0, 2: 1.0, 3: 1.0, 4: 26 / 30}
+
+
+def test_matches_alignment_of_every_pair(spark):
+    rng = random.Random(2)
+    vocabulary = [f"word{i}" for i in range(60)]
+    items = {i: rng.choices(vocabulary, k=n) for i, n in enumerate([3, 5, 9, 10, 14, 15, 16, 20, 25, 30, 30, 47])}
+    docs = {}
+    for i, words in items.items():
+        for k in range(6):
+            edited = list(words)
+            # Changed in every fifth place, at random places, or with words taken out; sometimes one place too many.
+            places = range(4, len(words), 5) if not k else rng.sample(range(len(words)), len(words) // 5 + (k == 5))
+            for at in sorted(places, reverse=True):
+                edited[at : at + 1] = [] if k in (3, 4) else ["changed"]
+            docs[i * 10 + k] = " ".join(rng.choices(vocabulary, k=40) + edited + rng.choices(vocabulary, k=40))
+    known = WordHashes()
+
+    def hashed(text: str) -> np.ndarray:
+        return np.array([known[w] for w in text_words(text)], dtype=np.uint64)
+
+    want = {}
+    for d, text in docs.items():
+        for i, words in items.items():
+            share = aligned_share(hashed(" ".join(words)), hashed(text))
+            if share >= 0.8:
+                want[d, i] = share
+    assert {(i * 10, i) for i in items} <= want.keys()
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_matches(frame, bench, 5, 0.8).collect()}
+    assert got == want
