@@ -90,14 +90,14 @@ def _strength(bad: Column, good: Column, all_bad: float, all_good: float) -> Col
     return odds - 1.6 * F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
 
 
-def learn_lexicons(labelled: DataFrame, least: float = 1.0, most_terms: int = 20_000) -> list[frozenset[str]]:
+def learn_lexicons(labelled: DataFrame, least: float = 1.0) -> list[frozenset[str]]:
     """Words and stems typical of toxic documents, from half 0, from half 1 and from both.
 
     ``labelled`` has ``text``, ``toxic`` and ``half``. Terms that occur in
-    clearly more toxic than clean documents are candidates, at most
-    ``most_terms`` of the strongest. They must prove themselves again by the
-    number of different surroundings they occur in, since copies of one toxic
-    document repeat all of its words, but in the same places.
+    clearly more toxic than clean documents are candidates. They must prove
+    themselves again by the number of different surroundings they occur in,
+    since copies of one toxic document repeat all of its words, but in the same
+    places. The bounded sample of labelled documents bounds the terms.
     """
     halves = (F.col("half") == 0, F.col("half") == 1, F.lit(True))
 
@@ -121,8 +121,7 @@ def learn_lexicons(labelled: DataFrame, least: float = 1.0, most_terms: int = 20
         return [frozenset()] * 3
     counted = split_counts(labelled.mapInPandas(count_terms, "term string, half int, bad long, good long"))
     strength = F.greatest(*[_strength(F.col(f"bad{i}"), F.col(f"good{i}"), *totals[i]) for i in range(3)])
-    ranked = counted.withColumn("_s", strength).filter(F.col("_s") >= least).orderBy(F.desc("_s"), "term").limit(most_terms)
-    candidates = frozenset(r.term for r in ranked.select("term").collect())
+    candidates = frozenset(r.term for r in counted.filter(strength >= least).select("term").collect())
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
