@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -60,38 +59,33 @@ def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return documents.select(*[c.alias(n) for n, c in document_identity().items()], "text").mapInArrow(emit, LINE_SCHEMA)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of whole runs of one key, where each run starts, and how many documents it holds."""
-    rest = np.empty((0, len(LINE_COLUMNS)), dtype=np.int64)
-    for batch in chain(batches, [None]):
-        rows = rest
-        if batch is not None:
-            rows = np.concatenate([rest, np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])])
-        if not len(rows):
-            continue
-        new_run = np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
-        new_doc = new_run | np.concatenate(([True], (rows[1:, 2:4] != rows[:-1, 2:4]).any(axis=1)))
-        starts = np.flatnonzero(new_run)
-        whole = len(rows) if batch is None else starts[-1]
-        rest = rows[whole:]
-        if whole:
-            starts = starts[starts < whole]
-            yield rows[:whole], starts, np.add.reduceat(new_doc[:whole].astype(np.int64), starts)
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The rows of each batch, and which of them start a run of one key or a document within it."""
+    before = np.empty((0, len(LINE_COLUMNS)), dtype=np.int64)
+    for batch in batches:
+        rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        if len(rows):
+            joined = np.concatenate([before, rows])
+            same = joined[1:, :4] == joined[:-1, :4]
+            first = np.zeros(1 - len(before), dtype=bool)
+            yield rows, ~np.append(first, same[:, :2].all(axis=1)), ~np.append(first, same.all(axis=1))
+            before = rows[-1:]
 
 
 def _split_runs(lines: DataFrame) -> dict[tuple[int, int], int]:
     """Documents per key whose run crosses partitions; at most two keys per partition come to the driver."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
-        for rows, starts, docs in _runs(batches):
-            ends = [(int(rows[starts[i], 0]), int(rows[starts[i], 1]), int(docs[i])) for i in (0, -1)]
-            first, last = first or ends[0], ends[1]
-        edges = list(dict.fromkeys(e for e in (first, last) if e))
-        yield pa.RecordBatch.from_pylist(
-            [{"key1": a, "key2": b, "docs": n} for a, b, n in edges],
-            pa.schema([("key1", pa.int64()), ("key2", pa.int64()), ("docs", pa.int64())]),
-        )
+        edges: list[dict] = []
+        for rows, new_run, new_doc in _marked(batches):
+            starts = np.flatnonzero(new_run)
+            if edges:
+                edges[-1]["docs"] += int(new_doc[: starts[0] if len(starts) else None].sum())
+            for i in dict.fromkeys([*starts[: not edges], *starts[-1:]]):
+                after = starts[starts > i]
+                docs = int(new_doc[i : after[0] if len(after) else None].sum())
+                edges[1:] = [{"key1": int(rows[i, 0]), "key2": int(rows[i, 1]), "docs": docs}]
+        yield pa.RecordBatch.from_pylist(edges, pa.schema([(name, pa.int64()) for name in ("key1", "key2", "docs")]))
 
     edges = lines.mapInArrow(emit, "key1 long, key2 long, docs long")
     totals = edges.groupBy("key1", "key2").agg(F.sum("docs").alias("docs"), F.count("*").alias("parts"))
@@ -113,16 +107,26 @@ def keep_bitmaps(documents: DataFrame, min_docs: int, min_chars: int = 1, keep_f
     earlier = _first_partitions(lines, split) if keep_first and split else {}
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for rows, starts, docs in _runs(batches):
-            firsts = np.ones(len(starts), dtype=bool)
+        # A run streams through once it has shown enough documents; only the rows before that are held.
+        part, held, common = TaskContext.get().partitionId(), None, False
+        for marked in _marked(batches):
+            rows, new_run, new_doc = marked if held is None else map(np.concatenate, zip(held, marked, strict=True))
+            starts = np.union1d(0, np.flatnonzero(new_run))
+            often = np.add.reduceat(new_doc.astype(np.int64), starts) >= min_docs
+            first = new_run[starts]
+            often[0] |= common and not first[0]
+            known = False
             for i in {0, len(starts) - 1}:
                 key = (int(rows[starts[i], 0]), int(rows[starts[i], 1]))
-                docs[i] = split.get(key, docs[i])
-                firsts[i] = earlier.get(key, part) == part
-            lost = np.repeat(docs >= min_docs, np.diff(np.append(starts, len(rows))))
+                known = key in split
+                if known:
+                    often[i] = split[key] >= min_docs
+                    first[i] &= earlier.get(key, part) == part
+            common = bool(often[-1])
+            lost = np.repeat(often, np.diff(np.append(starts, len(rows))))
             if keep_first:
-                lost[starts[firsts]] = False
+                lost[starts[first]] = False
+            held = None if common or known else tuple(a[starts[-1] :] for a in (rows, new_run, new_doc))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows[lost, 2]), pa.array(rows[lost, 3]), pa.array(rows[lost, 4].astype(np.int32))],
                 names=["_doc1", "_doc2", "_pos"],
@@ -148,8 +152,8 @@ def _first_partitions(lines: DataFrame, split: dict[tuple[int, int], int]) -> di
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), set()
-        for rows, starts, _ in _runs(batches):
-            seen |= {(int(rows[starts[i], 0]), int(rows[starts[i], 1])) for i in (0, -1)} & split.keys()
+        for rows, _, _ in _marked(batches):
+            seen |= {(int(rows[i, 0]), int(rows[i, 1])) for i in (0, -1)} & split.keys()
         yield pa.RecordBatch.from_pylist(
             [{"key1": a, "key2": b, "part": part} for a, b in seen],
             pa.schema([("key1", pa.int64()), ("key2", pa.int64()), ("part", pa.int32())]),
@@ -166,7 +170,7 @@ def drop_common_lines(
 
     A null or empty text is one empty line, which no rule drops. Rows that
     repeat an id and text exactly count as one document and each lose the same
-    lines. Extra columns stay; existing ones named like the added are replaced.
+    lines. A very long text is split in one task, which holds it whole. Extra columns stay; existing ones named like the added are replaced.
     """
     bitmaps = keep_bitmaps(documents, min_docs, min_chars, keep_first)
 

@@ -28,8 +28,9 @@ def test_matches_plain_count(spark):
     pool = ["Cookies are used here.", "  share THIS \t", "share this", "É", "é", "", " ", "Ünique", "a\rb", " x"]
     rows = [(i, "\n".join(rng.choice(pool) if rng.random() < 0.6 else f"line {rng.random()}" for _ in range(rng.randrange(1, 9)))) for i in range(120)]
     rows += [(200, None), (201, ""), (202, "\n\n"), (203, "share this\n" * 5000)]
-    for partitions in ("3", "40"):
+    for partitions, batch in (("3", "10000"), ("40", "10000"), ("3", "7")):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
         frame = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
         got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_common_lines(frame, 10).collect()}
         common = brute(rows, 10, 1, False)
@@ -38,6 +39,7 @@ def test_matches_plain_count(spark):
             stay = [line for line in lines if key(line) not in common[i]]
             assert got[i] == ("\n".join(stay), len(lines), len(lines) - len(stay))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_first_occurrence_stays(spark):
