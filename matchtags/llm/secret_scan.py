@@ -8,6 +8,7 @@ the content. Everything is Spark SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from matchtags.llm.tables import materialise
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+PIECES_PER_BLOCK = 128
 LEDGER_SCHEMA = f"blob string, rule string, spans {SPANS}"
 
 
@@ -42,23 +44,43 @@ BASE_RULES = (
 RULES = (*BASE_RULES, Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _total(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0), lambda a, n: a + n)
+
+
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's leftmost, non-overlapping matches as code point spans.
 
     Each piece extracted is a match with the text since the one before, so the
-    pieces' lengths add up to the positions.
+    pieces' lengths add up to the positions. They are added within blocks of
+    pieces and over blocks, which keeps texts with many findings cheap.
     """
     pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), F.lit(0))
+    sized = F.transform(pieces, lambda p: F.struct(p.alias("piece"), F.length(p).alias("n")))
 
-    def place(seen: Column, piece: Column) -> Column:
-        end = seen["at"] + F.length(piece)
+    def span(piece: Column, end: Column) -> Column:
         start = end - F.length(F.regexp_extract(piece, rule.pattern, 0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        counts = F.length(F.regexp_extract(piece, rule.pattern, rule.group)) >= rule.least
-        return F.struct(end.alias("at"), F.when(counts, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.when(F.length(F.regexp_extract(piece, rule.pattern, rule.group)) >= rule.least, found)
+
+    def block_spans(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda p, i: _bound(before + _total(F.slice(block["n"], 1, i + 1)), lambda end: span(p["piece"], end)))
+
+    def all_spans(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: _total(b["n"]))
+        each = _bound(totals, lambda t: F.transform(blocks, lambda b, i: _bound(_total(F.slice(t, 1, i)), lambda before: block_spans(b, before))))
+        return F.array_compact(F.flatten(each))
+
+    def blocks_of(found: Column) -> Column:
+        last = F.greatest(F.lit(0), F.ceil(F.size(found) / PIECES_PER_BLOCK).cast("int") - 1)
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(found, i * PIECES_PER_BLOCK + 1, PIECES_PER_BLOCK))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), SPANS).alias("spans"))
-    return F.aggregate(pieces, nothing, place, lambda seen: seen["spans"])
+    return _bound(sized, lambda found: _bound(blocks_of(found), all_spans)).cast(SPANS)
 
 
 def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
