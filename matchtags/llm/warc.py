@@ -11,6 +11,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +59,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
 
 
-def write_archives(resolved: DataFrame, path: str, records_per_file: int = 10_000) -> None:
+def write_archives(resolved: DataFrame, path: str, archive_bytes: int = 16 << 20) -> None:
     """Write one record per row as gzipped WARC files in the new folder ``path``.
 
-    Each record is a text that ends in the format's two empty lines, which is
-    how Spark's text writer separates values.
+    A file holds up to ``archive_bytes`` before compression, or one longer
+    record. Records end in the format's two empty lines; Spark's text writer
+    adds those of the last.
     """
     revisit = F.col("refers_to").isNotNull()
 
@@ -84,9 +86,23 @@ def write_archives(resolved: DataFrame, path: str, records_per_file: int = 10_00
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
     head = F.concat_ws(LINE, F.lit("WARC/1.1"), *lines)
     record = F.concat(head, F.lit(LINE + LINE), F.col("_block"))
-    resolved.withColumn("_block", block).select(record.alias("value")).write.option("lineSep", LINE + LINE).option(
-        "compression", "gzip"
-    ).option("maxRecordsPerFile", records_per_file).text(path)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive, size = [], 0
+        for record in chain.from_iterable(batch.column(0) for batch in batches):
+            text = record.as_py()
+            length = len(text.encode()) + 4
+            if archive and size + length > archive_bytes:
+                yield pa.RecordBatch.from_pydict({"value": [(LINE + LINE).join(archive)]})
+                archive, size = [], 0
+            archive.append(text)
+            size += length
+        if archive:
+            yield pa.RecordBatch.from_pydict({"value": [(LINE + LINE).join(archive)]})
+
+    records = resolved.withColumn("_block", block).select(record.alias("value"))
+    writer = records.mapInArrow(gather, "value string").write.option("lineSep", LINE + LINE).option("compression", "gzip")
+    writer.option("maxRecordsPerFile", 1).text(path)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -22,7 +22,7 @@ def test_round_trip(spark):
     pages += [(4, "u", ""), (7, "u", "x" * 3_000_000), (None, "u", "same"), (None, "u", "alone")]
     frame = spark.createDataFrame([(*p, "clash") for p in pages], SCHEMA)
     path = fresh_path(spark, "archives-test")
-    write_archives(resolve_revisits(frame), path, records_per_file=2)
+    write_archives(resolve_revisits(frame), path, archive_bytes=2000)
     got = read_archives(spark, path).collect()
     first = {"same": 3, "": 2}
     want = []
@@ -31,6 +31,8 @@ def test_round_trip(spark):
         refers = original if original is not None and original != page_id else None
         want.append((page_id, "revisit" if refers is not None else "response", refers, sha1(html), len((html or "").encode())))
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    archives = [gzip.decompress(row.content) for row in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect()]
+    assert all(len(a) <= 2000 or a.count(b"WARC-Type:") == 1 for a in archives) and len(archives) < len(pages)
     blocks = [
         (fields, block)
         for row in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect()
