@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchtags.functions.text import is_unknown_polarity
 from matchtags.operators.filters import ALL, drop_null, filter_moments
-from matchtags.plans import approx, current_table, dashboard, links, models, moments, profiles, reports, snapshot, spellings, uploads, views
+from matchtags.plans import approx, current_table, dashboard, history, links, models, moments, patterns, players, profiles, reports, snapshot, spellings, uploads, views
 from matchtags.session import fresh_path
 from matchtags.sources.exports import check_files, load_moments, normalise, read_current_exports, read_legacy_exports, union_by_name
 from matchtags.sources.schemas import LOADED_SCHEMA
@@ -602,3 +602,25 @@ def phase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which good or bad moments tend to follow which within two minutes."""
     t = Inputs(spark, data_dir)
     return moments.phase_sequences(t.loaded, t.exports)
+
+
+def dashboard_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every row with the times it was current, to ``out`` if given; returns the headline indicators of each past day."""
+    t = Inputs(spark, data_dir)
+    rows = write_table(history.moment_history(t.loaded, t.exports), out or fresh_path(spark, "moment_history"))
+    return history.daily_indicators(rows, t.exports)
+
+
+def resolved_player_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one row per player mention of the corrected snapshot, bare shirt numbers resolved to names."""
+    t = Inputs(spark, data_dir)
+    rows = snapshot.reconciled_moments(t.loaded, t.exports, t.matches)
+    mentions = write_table(players.parsed_mentions(rows), fresh_path(spark, "parsed_mentions"))
+    return write_table(players.resolve_numbers(mentions), fresh_path(spark, "resolved_player_mentions"))
+
+
+def recurring_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Situations that recur in at least ``min_share`` of the matches, and how often they go well."""
+    t = Inputs(spark, data_dir)
+    situations = patterns.situation_counts(snapshot.reconciled_moments(t.loaded, t.exports, t.matches))
+    return patterns.recurring_patterns(write_table(situations, fresh_path(spark, "situations")), min_share)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchtags.operators.aggregates import stack_offsets
-from matchtags.plans import reports, uploads, views
+from matchtags.plans import links, reports, uploads, views
 from tests.test_snapshot import EXPORTS, moments
 
 KICKOFF = datetime(2026, 3, 1, 18)
@@ -81,3 +81,68 @@ def test_counts_per_opponent_ignore_rows_outside_the_view(spark):
     seen = seen.withColumn("jogo_label", F.lit("M1 vs Rovers"))
     (row,) = reports.match_polarity(views.default_view(seen)).collect()
     assert (row.bom, row.mau, row.pct_bom) == (1, 1, 50.0)
+
+
+RAW = "export_id long, analyst string, match_ref string, phase string, minute string, duration_sec string, polarity string"
+RAW_ROWS = [
+    (10, "G1", "M1", "a", "5", "8.5", "good"),
+    (10, "G1", "M1", "a", "5", "8.5", "good"),  # the same row again
+    (10, "G1", "M1", "a", "5'", "NaN", "Bom "),  # a minute that is no number; a missing duration is no issue
+    (10, "G1", "n/a", "a", "5", "x", "great"),
+    (11, "G1", "M1", "NULL", None, "1e400", None),
+]
+
+
+def test_quality_counts_each_issue_and_repeat(spark, exports):
+    required = "analyst,match_ref,minute,half,duration_sec,polarity,phase,zone,categories,qualifiers,priority"
+    logged = exports.filter("export_id < 13").withColumn("header_line", F.when(F.col("export_id") == 10, f"{required},players_involved").otherwise(required))
+    found = uploads.export_quality(logged, spark.createDataFrame(RAW_ROWS, RAW))
+    assert {r[0]: tuple(r)[2:] for r in found.collect()} == {
+        10: (4, 1, 1, 1, 1, 1, True),
+        11: (1, 0, 1, 1, 1, 0, False),
+        12: (0, 0, 0, 0, 0, 0, False),
+    }
+
+
+def test_quarantined_rows_name_their_issues_in_order(spark):
+    clean, bad = uploads.quarantine(spark.createDataFrame(RAW_ROWS, RAW))
+    assert [(r.minute, r.duration_sec, r.polarity) for r in clean.collect()] == [(5.0, 8.5, "bom")] * 2
+    assert {(r.minute_text, r.duration_text, r.polarity_text): r.issues for r in bad.collect()} == {
+        ("5'", None, "Bom "): ["minute"],
+        ("5", "x", "great"): ["duration", "polarity", "required"],
+        (None, "1e400", None): ["duration", "polarity", "required"],
+    }
+
+
+def test_volume_counts_uploads_without_rows(spark, exports):
+    loaded = moments(spark, [(10, 1.0, "a", "bom")] * 2 + [(11, 1.0, "a", "mau")])
+    assert {tuple(r) for r in uploads.upload_volume_by_analyst(exports, loaded).collect()} == {("G1", 2, 1, 3, 1), ("G2", 3, 2, 0, 0)}
+
+
+def test_opponents_spelt_in_several_ways_or_unlike_the_register(spark, matches):
+    rows = [("M1", "Rovers"), ("M1", "rovers"), ("M2", "Untied"), ("M3", "City"), ("M3", "NA"), ("M9", "Town"), ("M8", "B"), ("M8", "A")]
+    found = uploads.opponent_spelling_conflicts(spark.createDataFrame(rows, "match_ref string, adversario string"), matches)
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        "M1": (["Rovers", "rovers"], "Rovers"),
+        "M2": (["Untied"], "United"),
+        "M8": (["A", "B"], None),
+    }
+
+
+def test_players_with_several_numbers(spark):
+    rows = [("Ana", 7), ("Ana", 7), ("Ana", 10), ("Ana", None), ("Bea", 9), ("Bea", None)]
+    (found,) = uploads.player_number_conflicts(spark.createDataFrame(rows, "player_name string, player_num long")).collect()
+    assert tuple(found) == ("Ana", [7, 10], 4)
+
+
+def test_players_named_on_the_same_moments(spark):
+    seen = moments(spark, [(1, 1.0, "a", "bom"), (1, 2.0, "a", "mau")], players_involved_names="9 Bea; Ana;Ana")
+    seen = seen.unionByName(moments(spark, [(1, 3.0, "a", "bom")], players_involved_names="Ana;Cat")).unionByName(moments(spark, [(1, 3.0, "a", "bom")]))
+    found = {tuple(r) for r in links.player_co_involvement(seen).collect()}
+    assert found == {("Ana", "Bea", 2, 1), ("Ana", "Cat", 1, 1)}
+
+
+def test_snapshot_counts_leave_out_replaced_uploads(spark, exports):
+    seen = moments(spark, [(11, 1.0, "a", "bom")] * 5 + [(10, 1.0, "a", "mau"), (12, 1.0, "a", "bom"), (99, 1.0, "a", "bom")], match_ref="M1", jogo_label="M1 vs Rovers")
+    (row,) = uploads.snapshot_match_polarity(seen, exports).collect()
+    assert tuple(row) == ("M1 vs Rovers", "M1", 1, 1, 2, 50.0)
