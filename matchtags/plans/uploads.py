@@ -349,10 +349,15 @@ def tagging_delay_by_analyst(exports: DataFrame, current_raw: DataFrame, days: i
     of each upload to its upload time (mean and longest, in hours), with the uploads that
     came more than ``days`` days after their last tag.
 
-    Tagging times are reduced to one row per upload before meeting the upload log.
+    A file that a group uploads again under the same name counts once, at its
+    first upload. Tagging times are reduced to one row per upload before
+    meeting the upload log.
     """
+    file = F.coalesce("file_name", F.col("export_id").cast("string"))
+    first = F.min_by(F.struct("export_id", "uploaded_at"), F.struct("uploaded_at", "export_id"))
+    exports = exports.groupBy("analyst", "match_ref", file.alias("_file")).agg(first.alias("_first")).select("analyst", "_first.*")
     last_tag = current_raw.groupBy("export_id").agg(F.max("tagged_at").alias("_last_tag"))
-    uploads = exports.select("export_id", "analyst", "uploaded_at").join(last_tag, "export_id")
+    uploads = exports.join(last_tag, "export_id")
     hours = (F.unix_micros("uploaded_at") - F.unix_micros("_last_tag")) / F.lit(3_600_000_000.0)
     return uploads.withColumn("_hours", hours).groupBy("analyst").agg(
         F.count(F.lit(1)).alias("n_uploads"),

@@ -146,3 +146,10 @@ def test_snapshot_counts_leave_out_replaced_uploads(spark, exports):
     seen = moments(spark, [(11, 1.0, "a", "bom")] * 5 + [(10, 1.0, "a", "mau"), (12, 1.0, "a", "bom"), (99, 1.0, "a", "bom")], match_ref="M1", jogo_label="M1 vs Rovers")
     (row,) = uploads.snapshot_match_polarity(seen, exports).collect()
     assert tuple(row) == ("M1 vs Rovers", "M1", 1, 1, 2, 50.0)
+
+
+def test_delay_runs_to_the_first_upload_of_a_file(spark, exports):
+    tags = [(export_id, KICKOFF + timedelta(days=n)) for export_id, n in ((10, 1), (10, 2), (11, 2), (13, 20), (14, 20), (99, 1))]
+    found = uploads.tagging_delay_by_analyst(exports, spark.createDataFrame(tags, "export_id long, tagged_at timestamp"))
+    delays = {r.analyst: (r.n_uploads, r.avg_delay_hours, r.max_delay_hours, r.n_late) for r in found.collect()}
+    assert delays == {"G1": (2, 12.0, 24.0, 0), "G2": (1, pytest.approx(240), pytest.approx(240), 1)}
