@@ -9,6 +9,8 @@ from matchtags.operators.aggregates import GOOD
 from matchtags.plans.links import distinct_tokens
 
 PARTS = ("phase", "zone", "category", "qualifier")
+# Situations that one task expands into patterns; each makes some tens of them.
+SITUATIONS_PER_TASK = 50_000
 
 
 def situation_counts(rows: DataFrame) -> DataFrame:
@@ -33,6 +35,10 @@ def recurring_patterns(situations: DataFrame, min_share: float = 0.5) -> DataFra
     its values does, so rarer values go before patterns are formed. The values
     that remain are at most 1 / ``min_share`` times as many as a match has on
     average, few enough to send along with the plan.
+
+    Patterns are counted where the situations of a match lie together, so few
+    counts are shuffled. A match is dealt in pieces, so that one with very many
+    rows spreads over tasks; the number of tasks follows the number of situations.
     """
     enough = situations.select("match_ref").distinct().agg(F.count("match_ref") * F.lit(min_share)).scalar()
 
@@ -43,12 +49,16 @@ def recurring_patterns(situations: DataFrame, min_share: float = 0.5) -> DataFra
     values = situations.select("match_ref", F.inline(each)).distinct().groupBy("part", "value").agg(F.count("match_ref").alias("n"))
     frequent = values.filter(F.col("n") >= enough)
     frequent = frequent.agg(F.struct(*[F.collect_list(F.when(F.col("part") == p, F.col("value"))).alias(p) for p in PARTS])).scalar()
-    patterns = situations.withColumn("_frequent", frequent)
+    tasks = situations.count() // SITUATIONS_PER_TASK + 1
+    piece = F.pmod(F.xxhash64("phase", "zone"), F.lit(64)).alias("_piece")
+    patterns = situations.select("*", piece).repartition(tasks, "match_ref", "_piece").withColumn("_frequent", frequent)
     for part in PARTS:
         kept = F.array_intersect(part, F.col("_frequent")[part])
         patterns = patterns.withColumn(part, F.explode(F.concat(F.array(F.lit(None).cast("string")), kept)))
     named = sum((F.col(part).isNotNull().cast("int") for part in PARTS), F.lit(0))
-    per_match = patterns.filter(named >= 2).groupBy(*PARTS, "match_ref").agg(F.sum("n").alias("n"), F.sum("bom").alias("bom"))
+    sums = F.sum("n").alias("n"), F.sum("bom").alias("bom")
+    per_piece = patterns.filter(named >= 2).groupBy(*PARTS, "match_ref", "_piece").agg(*sums)
+    per_match = per_piece.repartition(tasks, *PARTS).groupBy(*PARTS, "match_ref").agg(*sums)
     counts = per_match.groupBy(*PARTS).agg(
         F.count("match_ref").alias("n_matches"), F.sum("n").alias("n_moments"), F.sum("bom").alias("bom")
     )

@@ -90,3 +90,13 @@ def test_patterns_match_every_combination(spark):
     found = patterns.recurring_patterns(patterns.situation_counts(rows)).collect()
     assert {tuple(r)[:4]: tuple(r)[4:7] for r in found} == {p: v for p, v in kept.items() if v[0] >= 2}
     assert len(found) == len({tuple(r)[:4] for r in found}) > 5
+
+
+def test_more_situations_make_more_tasks(spark, monkeypatch):
+    rows = moments(spark, [(i, 1.0, f"p{i % 3}", "bom") for i in range(12)], match_ref="M1", zone="z", categories="a;b", qualifiers="q")
+    situations = patterns.situation_counts(rows)
+    whole = patterns.recurring_patterns(situations)
+    monkeypatch.setattr(patterns, "SITUATIONS_PER_TASK", 1)
+    dealt = patterns.recurring_patterns(situations)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count(", 4), REPARTITION_BY_NUM") == 2
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, whole.collect())) != []
