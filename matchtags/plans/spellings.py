@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from matchtags.functions.text import split_literal, strip
-from matchtags.session import shared_root
+from matchtags.session import fresh_path, shared_root
 
 LIST_FIELDS = ("categories", "qualifiers")
 FIELDS = (*LIST_FIELDS, "phase", "zone", "priority")
@@ -55,13 +55,18 @@ def harmonised(loaded: DataFrame, cells: DataFrame, spellings: DataFrame) -> Dat
     """``loaded`` with every spelling replaced by its canonical one.
 
     Padding and empty entries go, repeated tags stay, and so do cells without
-    any spelling. Only cells that change are joined back to the rows.
+    any spelling. Only cells that change are joined back to the rows. They are
+    written first, by field: Spark then knows their size, and sends the few
+    that most fields have to the rows instead of sorting all rows by each field.
     """
     parts = cells.select("field", "cell", F.posexplode(_spellings_of_cell()).alias("at", "spelling"))
     joined = parts.join(spellings.select("field", "spelling", "canonical"), ["field", "spelling"])
     in_order = F.array_sort(F.collect_list(F.struct("at", "canonical")))
     rewritten = joined.groupBy("field", "cell").agg(F.array_join(in_order["canonical"], ";").alias("_new"))
-    changed, columns = rewritten.filter("cell != _new"), loaded.columns
+    spark, columns = loaded.sparkSession, loaded.columns
+    path = fresh_path(spark, "changed_cells")
+    rewritten.filter("cell != _new").write.partitionBy("field").parquet(path)
+    changed = spark.read.schema("cell string, _new string, field string").parquet(path)
     for field in FIELDS:
         new = changed.filter(F.col("field") == field).select(F.col("cell").alias(field), "_new")
         loaded = loaded.join(new, field, "left").withColumn(field, F.coalesce("_new", field)).drop("_new")

@@ -133,6 +133,15 @@ def test_most_used_spelling_replaces_its_variants(spark):
     assert again.filter("spelling != canonical").count() == 0
 
 
+def test_rows_are_not_sorted_to_harmonise_a_few_cells(spark):
+    rows = moments(spark, [(1, 1.0, "Press", "bom"), (2, 1.0, "press", "bom"), (3, 1.0, "press", "bom"), (4, 1.0, None, "bom")])
+    cells = spellings.cell_counts(rows)
+    done = spellings.harmonised(rows, cells, spellings.canonical_spellings(cells))
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.export_id, r.phase) for r in done.collect()) == [(1, "press"), (2, "press"), (3, "press"), (4, None)]
+
+
 def test_new_edition_replaces_the_reports(spark, loaded, tmp_path):
     folder, names = str(tmp_path / "dashboard"), ("minute_balance", "kpi_summary")
     view = loaded.withColumns({"analyst": F.lit("G1"), "jogo_label": F.lit("M1 vs Rovers")})
