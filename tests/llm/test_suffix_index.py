@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from matchtags.llm import suffix_index
 from matchtags.llm.suffix_index import add_batch, remove_repeats
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -54,3 +55,22 @@ def test_levels_merge_and_agree_with_one_batch(spark):
     parts = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame, 40, levels).collect()}
     assert parts == {r.doc_id: bytes(r.kept) for r in remove_repeats(frame, 40).collect()}
     assert remove_repeats(frame.limit(0), 40).count() == 0
+
+
+def test_the_edges_of_a_passage_take_few_rows(spark, monkeypatch):
+    rng = random.Random(5)
+    filler = iter(lambda: "".join(rng.choices("abcdefgh ", k=600)), None)
+    passage = next(filler) * 2
+    frame = spark.createDataFrame([(i, next(filler) + passage + next(filler), None) for i in range(60)], SCHEMA)
+    written = {}
+
+    def counted(df, name):
+        table = materialise(df, name)
+        written[name] = written.get(name, 0) + table.count()
+        return table
+
+    materialise = suffix_index.materialise
+    monkeypatch.setattr(suffix_index, "materialise", counted)
+    removed = [r.n_removed for r in remove_repeats(frame, 400).collect()]
+    assert min(removed) >= len(passage)
+    assert written["edge-strings"] < 60 * 2 * 50  # a passage has two edges, at each of which about 100 strings begin
