@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 from collections import Counter
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from matchtags import jobs
 from matchtags.__main__ import main
 from matchtags.jobs import Inputs
@@ -32,6 +35,25 @@ def test_refresh_with_a_selection(spark, sf0001):
     assert written["filtered_moments"] == t.view.filter("polarity = 'mau'").count()
 
 
+def test_reports_are_written_side_by_side(spark, sf0001, monkeypatch):
+    running, most, lock, write = [], [], threading.Lock(), DataFrameWriter.parquet
+
+    def counted(writer, path, *args, **options):
+        with lock:
+            running.append(path)
+            most.append(len(running))
+        write(writer, path, *args, **options)
+        with lock:
+            running.remove(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-dashboard-"), "out")
+    names = ("match_polarity", "phase_volume", "minute_balance", "zone_phase_counts")
+    written = [r["table"] for r in refresh(spark, Inputs(spark, sf0001).loaded, out, names=names).collect()]
+    assert written[4:] == [f"reports/{n}" for n in ("match_polarity", "phase_volume", "zone_phase_counts", "minute_balance")]
+    assert max(most) > 1
+
+
 def test_command_line_writes_a_job_result(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "result")
     assert main(["match_polarity", sf0001, out]) == 0
