@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from matchtags.jobs import ingest_exports_stream
-from matchtags.sources.csv import file_headers, read_csv_exports
+from matchtags.sources.csv import file_headers, read_csv_exports, read_csv_group
 from matchtags.sources.exports import MissingColumnsError, load_moments, read_current_exports, read_legacy_exports
 
 COLUMNS = (
@@ -61,3 +61,20 @@ def test_csv_files_are_grouped_by_their_first_line(spark, tmp_path):
     loaded = load_moments(*frames).collect()
     assert sorted(r.categories for r in loaded) == ['a "b", c\nd'] * 2 + ["press"] * 3
     assert {(r.export_id, r.analyst, r.minute) for r in loaded} == {(7, "G1", 3.0)}
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_csv_file_with_line_breaks_in_cells_is_read_in_parts(spark, tmp_path, end):
+    names = [c.split()[0] for c in COLUMNS.split(", ")]
+    # Made-up cells: line breaks, quotes and commas inside quotes, a quote inside plain text, a cell longer than a part.
+    cells = ["press", f'"a ""b"", c{end}{end}d"', f'"{end},"""', '5" pass', '""', "", f'"{f"long, {end}" * 200}"']
+    lines = [",".join(cells[(row * 5 + column * column) % (7 if row % 40 == 0 else 6)] for column in range(len(names))) for row in range(300)]
+    path = tmp_path / "a, b.csv"
+    path.write_text(end.join([",".join(names), *lines, ""]), newline="")
+    whole = read_csv_group(spark, [str(path)], ",".join(names))
+    parts = read_csv_group(spark, [str(path)], ",".join(names), part_bytes=1000)
+    assert whole.rdd.getNumPartitions() == 1
+    assert parts.rdd.getNumPartitions() >= path.stat().st_size // 1000
+    assert parts.columns == whole.columns
+    assert len(whole.collect()) == 300
+    assert parts.collect() == whole.collect()
