recurring_patterns: add up whole matches before the shuffle

Symptom: recurring_patterns shuffled about ten times the size of its input tables.
Evidence: over 0.07 GB it wrote 707 MB of shuffle, 444 MB of it one count for every pattern, match and piece of a match (11.2 million rows).
Fix: each task takes whole matches and adds up their counts first; only matches too large for that are dealt in pieces. Rare values go before the first shuffle, and the others travel as numbers instead of texts.
Effect: at 1 GB of input CPU 1663 -> 902 s, shuffle 6.52 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 614 -> 614 MB; at 6 GB of input CPU 7137 -> 4131 s, shuffle 33.40 -> 16.25 GB, spill 5.32 -> 2.52 GB, read 2.08 -> 2.38 GB, longest task 62 -> 70 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1288 -> 757 s, shuffle 5.38 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 546 -> 546 MB.

@@ -10,7 +10,9 @@ from matchtags.plans.links import distinct_tokens
 
 PARTS = ("phase", "zone", "category", "qualifier")
 # Situations that one task expands into patterns; each makes some tens of them.
-SITUATIONS_PER_TASK = 50_000
+SITUATIONS_PER_TASK = 40_000
+# Large matches are sent along with the plan, so their number is bounded whatever the size of the table.
+MOST_LARGE_MATCHES = 10_000
 
 
 def situation_counts(rows: DataFrame) -> DataFrame:
@@ -28,6 +30,12 @@ def situation_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def large_matches(situations: DataFrame, most: int) -> DataFrame:
+    """``_large, _pieces``: the matches with more than ``most`` situations and how many pieces of that size they make."""
+    sizes = situations.groupBy(F.col("match_ref").alias("_large")).agg(F.count("*").alias("_size"))
+    return sizes.filter(F.col("_size") > most).select("_large", F.ceil(F.col("_size") / most).alias("_pieces"))
+
+
 def recurring_patterns(situations: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Patterns of two to four parts that rows of at least ``min_share`` of the matches hold.
 
@@ -36,9 +44,10 @@ def recurring_patterns(situations: DataFrame, min_share: float = 0.5) -> DataFra
     that remain are at most 1 / ``min_share`` times as many as a match has on
     average, few enough to send along with the plan.
 
-    Patterns are counted where the situations of a match lie together, so few
-    counts are shuffled. A match is dealt in pieces, so that one with very many
-    rows spreads over tasks; the number of tasks follows the number of situations.
+    A task takes whole matches and adds up their counts, so only one count per
+    pattern and task is shuffled. Large matches are dealt in pieces and counted
+    apart; the number of tasks follows the number of situations. Until the end,
+    a value is held as its place among the frequent ones.
     """
     enough = situations.select("match_ref").distinct().agg(F.count("match_ref") * F.lit(min_share)).scalar()
 
@@ -48,18 +57,30 @@ def recurring_patterns(situations: DataFrame, min_share: float = 0.5) -> DataFra
     each = F.concat(*[named_values(part) for part in PARTS])
     values = situations.select("match_ref", F.inline(each)).distinct().groupBy("part", "value").agg(F.count("match_ref").alias("n"))
     frequent = values.filter(F.col("n") >= enough)
-    frequent = frequent.agg(F.struct(*[F.collect_list(F.when(F.col("part") == p, F.col("value"))).alias(p) for p in PARTS])).scalar()
-    tasks = situations.count() // SITUATIONS_PER_TASK + 1
-    piece = F.pmod(F.xxhash64("phase", "zone"), F.lit(64)).alias("_piece")
-    patterns = situations.select("*", piece).repartition(tasks, "match_ref", "_piece").withColumn("_frequent", frequent)
+    lists = [F.sort_array(F.collect_list(F.when(F.col("part") == p, F.col("value")))).alias(p) for p in PARTS]
+    frequent = frequent.agg(F.struct(*lists)).scalar()
+    total = situations.count()
+    tasks = total // SITUATIONS_PER_TASK + 1
+
+    def places(part: str) -> Column:
+        found = F.transform(part, lambda value: F.array_position(F.col("_frequent")[part], value).cast("int"))
+        return F.filter(found, lambda place: place > 0).alias(part)
+
+    patterns = situations.withColumn("_frequent", frequent).select("match_ref", *map(places, PARTS), "n", "bom")
+    large = large_matches(situations, max(1, SITUATIONS_PER_TASK // 10, total // MOST_LARGE_MATCHES))
+    patterns = patterns.join(F.broadcast(large), F.col("match_ref").eqNullSafe(F.col("_large")), "left")
+    piece = F.pmod(F.xxhash64("phase", "zone"), F.coalesce("_pieces", F.lit(1)))
+    patterns = patterns.withColumn("_task", F.pmod(F.xxhash64("match_ref", piece), F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
     for part in PARTS:
-        kept = F.array_intersect(part, F.col("_frequent")[part])
-        patterns = patterns.withColumn(part, F.explode(F.concat(F.array(F.lit(None).cast("string")), kept)))
+        patterns = patterns.withColumn(part, F.explode(F.concat(F.array(F.lit(None).cast("int")), part)))
     named = sum((F.col(part).isNotNull().cast("int") for part in PARTS), F.lit(0))
     sums = F.sum("n").alias("n"), F.sum("bom").alias("bom")
-    per_piece = patterns.filter(named >= 2).groupBy(*PARTS, "match_ref", "_piece").agg(*sums)
-    per_match = per_piece.repartition(tasks, *PARTS).groupBy(*PARTS, "match_ref").agg(*sums)
-    counts = per_match.groupBy(*PARTS).agg(
-        F.count("match_ref").alias("n_matches"), F.sum("n").alias("n_moments"), F.sum("bom").alias("bom")
+    per_match = patterns.filter(named >= 2).groupBy("_task", *PARTS, "match_ref", "_large").agg(*sums)
+    whole = F.count(F.when(F.col("_large").isNull(), F.col("match_ref")))
+    per_task = per_match.groupBy("_task", *PARTS, "_large").agg(whole.alias("whole"), *sums)
+    per_large = per_task.repartition(tasks, *PARTS).groupBy(*PARTS, "_large").agg(F.sum("whole").alias("whole"), *sums)
+    counts = per_large.groupBy(*PARTS).agg(
+        (F.sum("whole") + F.count("_large")).alias("n_matches"), F.sum("n").alias("n_moments"), F.sum("bom").alias("bom")
     )
-    return counts.filter(F.col("n_matches") >= enough).withColumn("pct_bom", F.col("bom") / F.col("n_moments") * 100)
+    recurring = counts.filter(F.col("n_matches") >= enough).withColumn("pct_bom", F.col("bom") / F.col("n_moments") * 100)
+    return recurring.withColumns({part: F.get(frequent[part], F.col(part) - 1) for part in PARTS})

@@ -100,3 +100,29 @@ def test_more_situations_make_more_tasks(spark, monkeypatch):
     dealt = patterns.recurring_patterns(situations)
     assert dealt._jdf.queryExecution().executedPlan().toString().count(", 4), REPARTITION_BY_NUM") == 2
     assert sorted(map(str, dealt.collect())) == sorted(map(str, whole.collect())) != []
+
+
+def test_patterns_shuffle_one_count_per_task(spark, monkeypatch):
+    """Matches add up before the shuffle; large matches and rows without a match are dealt in pieces and still count once."""
+    monkeypatch.setattr(patterns, "SITUATIONS_PER_TASK", 1000)
+    cells = [(f"M{i}", "p", "z", "a", "q", 2) for i in range(40)]
+    cells += [(match, f"p{i % 8}", "z", "a", "q", 1) for match in ("M0", None) for i in range(150)]
+    rows = [(match, [phase], [zone], [category], [qualifier, f"q{i}"], n, 1) for i, (match, phase, zone, category, qualifier, n) in enumerate(cells)]
+    fields = ", ".join(f"{part} array<string>" for part in patterns.PARTS)
+    situations = spark.createDataFrame(rows, f"match_ref string, {fields}, n long, bom long")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        result = patterns.recurring_patterns(situations)
+        found = {tuple(r)[:4]: tuple(r)[4:7] for r in result.collect()}
+        node = result._jdf.queryExecution().executedPlan()
+        while "REPARTITION_BY_NUM" not in node.simpleString(100):
+            node = node.children().head()
+        shuffled = node.metrics().get("shuffleRecordsWritten").get().value()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    with_phase = {p: v for p, v in found.items() if p[0]}
+    without = {p: v for p, v in found.items() if not p[0]}
+    assert len(with_phase) == 7 and set(with_phase.values()) == {(40, 80, 40)}
+    assert len(without) == 4 and set(without.values()) == {(40, 380, 340)}
+    assert shuffled <= 3 * 11
