op1_paragraph_sketch: let the number of tasks follow the paragraphs

Symptom: op1_paragraph_sketch spilled about five times the size of its input to disk.
Evidence: over 0.51 GB it spilled 2672 MB, all in the stage that solves the sketches. Its 26 tasks were cut by shuffled size, but sketches take many times the room of the digests they are made from.
Fix: tasks are cut by the number of digests, 150,000 each. Sketches that have to be made larger are found by pair alone, so the digests are not shuffled a second time for that.
Effect: at 0.6 GB of input CPU 1100 -> 858 s, shuffle 1.23 -> 1.23 GB, spill 5.84 -> 0.00 GB, read 2.12 -> 2.13 GB, longest task 64 -> 8 s, peak JVM execution memory of a task 8615 -> 1011 MB; at 6 GB of input CPU 10299 -> 5402 s, shuffle 14.44 -> 14.46 GB, spill 173.47 -> 0.00 GB, read 21.22 -> 21.29 GB, longest task 327 -> 9 s, peak JVM execution memory of a task 33377 -> 1011 MB; with hot keys, at 0.6 GB of input CPU 518 -> 520 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 3325 -> 1012 MB.

@@ -23,6 +23,8 @@ TABLES = 3
 PEEL_STEPS = 9
 FINGERPRINT_CELLS = 8
 IDS_PER_BLOCK = 1000
+# Digests whose sketches one task holds; each takes some cells in every peeling step.
+DIGESTS_PER_TASK = 150_000
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -126,10 +128,25 @@ def count_differences(pairs: DataFrame) -> DataFrame:
         counted = left.groupBy("pair", "kind").agg(F.count("*").alias("differing"), F.max(F.col("digest").isNull()).alias("_stuck"))
         counted = materialise(counted, "sketch-differences")
         done.append(counted.filter("not _stuck").drop("_stuck"))
-        stuck = counted.filter("_stuck").select("pair", "kind")
+        stuck = counted.filter("_stuck")
         if stuck.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        pairs, growth = pairs.join(stuck, ["pair", "kind"], "left_semi"), growth * 4
+        # Joined by pair alone, the digests stay where they were dealt.
+        kinds = stuck.groupBy("pair").agg(F.collect_set("kind").alias("_kinds"))
+        pairs = pairs.join(kinds, "pair").filter(F.array_contains("_kinds", F.col("kind"))).drop("_kinds")
+        growth *= 4
+
+
+def version_pairs(versions: DataFrame) -> DataFrame:
+    """``pair, kind, a, b``: each text's digests beside those of the edited and of the next text.
+
+    Sketches take many times the room of the digests they are made from, so the
+    number of tasks follows the number of digests, not their size when shuffled.
+    """
+    tasks = (versions.agg(F.sum("n_digests")).first()[0] or 0) // DIGESTS_PER_TASK + 1
+    compared = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("b")) for k in ("edited", "next")]))
+    dealt = versions.select("pair", "own", "edited", "next").repartition(tasks, "pair")
+    return dealt.select("pair", F.col("own").alias("a"), compared.alias("_c")).select("pair", "a", "_c.kind", "_c.b")
 
 
 def version_likeness(documents: DataFrame) -> DataFrame:
@@ -150,10 +167,9 @@ def version_likeness(documents: DataFrame) -> DataFrame:
         F.sha2("_edited", 256).alias("edited_sha256"),
         *[paragraph_digests(F.col(c)).alias(name) for name, c in digests.items()],
     )
-    versions = materialise(versions.withColumn("pair", F.monotonically_increasing_id()), "paragraph-digests")
-    compared = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("b")) for k in ("edited", "next")]))
-    pairs = versions.select("pair", "own", "edited", "next").repartition("pair").select("pair", F.col("own").alias("a"), compared.alias("_c"))
-    differing = count_differences(pairs.select("pair", "a", "_c.kind", "_c.b"))
+    size = sum((F.size(name) for name in digests), F.lit(0)).alias("n_digests")
+    versions = materialise(versions.select("*", F.monotonically_increasing_id().alias("pair"), size), "paragraph-digests")
+    differing = count_differences(version_pairs(versions))
     each = differing.groupBy("pair").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("differing"))).alias(f"_{k}") for k in ("edited", "next")]
     )

@@ -8,7 +8,8 @@ import re
 
 import pytest
 
-from matchtags.llm.paragraph_sketch import sketch_differences, version_likeness
+from matchtags.llm import paragraph_sketch
+from matchtags.llm.paragraph_sketch import count_differences, sketch_differences, version_likeness, version_pairs
 
 SCHEMA = "doc_id long, text string, pair string"
 
@@ -53,3 +54,21 @@ def test_single_and_empty_tables(spark):
     one = spark.createDataFrame([(None, "a\nb", None)], SCHEMA)
     assert [(r.near_edited, r.near_next) for r in version_likeness(one).collect()] == [(pytest.approx(2 / 3), 1.0)]
     assert version_likeness(one.limit(0)).count() == 0
+
+
+def test_more_digests_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(paragraph_sketch, "DIGESTS_PER_TASK", 100)
+    rows = [(i, list(range(20)), [1, 2], [], 22) for i in range(50)]
+    versions = spark.createDataFrame(rows, "pair long, own array<long>, edited array<long>, next array<long>, n_digests int")
+    pairs = version_pairs(versions)
+    assert pairs.rdd.getNumPartitions() == 12
+    assert sorted((r.pair, r.kind, len(r.a), len(r.b)) for r in pairs.collect()) == [(i, k, 20, n) for i in range(50) for k, n in (("edited", 2), ("next", 0))]
+    assert version_pairs(versions.limit(0)).count() == 0
+
+
+def test_only_the_stuck_kind_is_tried_again(spark, monkeypatch):
+    monkeypatch.setattr(paragraph_sketch, "PEEL_STEPS", 3)
+    rows = [(i, kind, list(range(i * 100, i * 100 + n)), []) for i in range(20) for kind, n in (("edited", 1), ("next", 30))]
+    pairs = spark.createDataFrame(rows, "pair long, kind string, a array<long>, b array<long>")
+    found = count_differences(pairs).collect()
+    assert sorted((r.pair, r.kind, r.differing) for r in found) == sorted((i, kind, len(a)) for i, kind, a, _ in rows)
